@@ -20,18 +20,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, DoubleType, LongType, StringType, StructField, StructType
 
 from tiermart.operators.joins import left_join_suffix
 from tiermart.operators.skew import find_hot_keys, salted_join
 
-MART_COLUMNS = [
-    "customer_key",
-    "customer_name",
-    "min_order_value",
-    "max_order_value",
-    "avg_order_value",
-    "avg_num_items_per_order",
-]
+MART_SCHEMA = StructType(
+    [
+        StructField("customer_key", LongType(), True),
+        StructField("customer_name", StringType(), True),
+        StructField("min_order_value", DecimalType(15, 2), True),
+        StructField("max_order_value", DecimalType(15, 2), True),
+        StructField("avg_order_value", DoubleType(), True),
+        StructField("avg_num_items_per_order", DoubleType(), True),
+    ]
+)
 
 
 def wide_orders(fct_orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -101,19 +104,25 @@ def wide_lineitem_enriched(
     return out.drop("__dpk", "__dsk")
 
 
-def customer_outreach_metrics(orders: DataFrame, lineitem: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per (customer_key, customer_name): min, max and mean order value, mean items per order.
-
-    ``orders`` is the order fact (or wide orders), ``lineitem`` the line-item fact
-    and ``customers`` the customer dimension. Every order row counts, repeats and
-    revisions included. An order with a null or unknown key forms a group with a
-    null name; customers without orders are absent. ``avg_order_value`` is the
-    exact decimal sum of non-null prices over their count, as a double;
-    ``avg_num_items_per_order`` skips orders that have no lines at all.
-    """
+def priced_orders(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
+    """Order rows (key, customer, price, and any extra columns kept) with their line counts."""
     counts = order_lineitem_metrics(lineitem)
-    priced = orders.select("order_key", "customer_key", "totalprice").join(counts, "order_key", "left")
-    per_key = priced.groupBy("customer_key").agg(
+    return orders.join(counts, "order_key", "left")
+
+
+FIGURES = {
+    "min_order_value": F.min,
+    "max_order_value": F.max,
+    "__value_sum": F.sum,
+    "__value_n": F.sum,
+    "__items_sum": F.sum,
+    "__items_n": F.sum,
+}
+
+
+def order_figures(priced: DataFrame, keys: list[str]) -> DataFrame:
+    """Mergeable mart figures of priced order rows per ``keys`` (min, max, sums and counts)."""
+    return priced.groupBy(*keys).agg(
         F.min("totalprice").alias("min_order_value"),
         F.max("totalprice").alias("max_order_value"),
         F.sum("totalprice").alias("__value_sum"),
@@ -121,9 +130,19 @@ def customer_outreach_metrics(orders: DataFrame, lineitem: DataFrame, customers:
         F.sum("num_lineitems").alias("__items_sum"),
         F.count("num_lineitems").alias("__items_n"),
     )
+
+
+def merge_figures(figures: DataFrame, keys: list[str]) -> DataFrame:
+    """Combine partial figures that share ``keys`` (min of mins, sums of sums)."""
+    return figures.groupBy(*keys).agg(*[fn(c).alias(c) for c, fn in FIGURES.items()])
+
+
+def finish_mart(figures: DataFrame, customers: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Per-key figures joined to each distinct customer name of the key, means computed."""
     names = customers.select(F.col("customer_key").alias("__ck"), F.col("name").alias("customer_name"))
-    named = per_key.join(names, per_key["customer_key"] == names["__ck"], "left")
+    named = figures.join(names, figures["customer_key"] == names["__ck"], "left")
     mart = named.select(
+        *extra_keys,
         "customer_key",
         "customer_name",
         "min_order_value",
@@ -135,7 +154,21 @@ def customer_outreach_metrics(orders: DataFrame, lineitem: DataFrame, customers:
             F.col("__items_n") > 0, F.col("__items_sum").cast("double") / F.col("__items_n")
         ).alias("avg_num_items_per_order"),
     )
-    return mart.dropDuplicates(["customer_key", "customer_name"])
+    return mart.dropDuplicates([*extra_keys, "customer_key", "customer_name"])
+
+
+def customer_outreach_metrics(orders: DataFrame, lineitem: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per (customer_key, customer_name): min, max and mean order value, mean items per order.
+
+    ``orders`` is the order fact (or wide orders), ``lineitem`` the line-item fact
+    and ``customers`` the customer dimension. Every order row counts, repeats and
+    revisions included. An order with a null or unknown key forms a group with a
+    null name; customers without orders are absent. ``avg_order_value`` is the
+    exact decimal sum of non-null prices over their count, as a double;
+    ``avg_num_items_per_order`` skips orders that have no lines at all.
+    """
+    priced = priced_orders(orders.select("order_key", "customer_key", "totalprice"), lineitem)
+    return finish_mart(order_figures(priced, ["customer_key"]), customers)
 
 
 def preview(mart: DataFrame, n: int = 10) -> DataFrame:

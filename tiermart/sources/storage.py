@@ -95,3 +95,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it with a fresh plan."""
+    workspace_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_and_path(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def list_folder_names(spark: SparkSession, folder: str) -> list[str]:
+    fs, jpath = _fs_and_path(spark, folder)
+    if not fs.exists(jpath):
+        return []
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath) if s.isDirectory())
