@@ -160,9 +160,8 @@ def late_arrivals(orders: DataFrame, late_hours: float = 48.0) -> DataFrame:
     The delay is measured from midnight UTC of the order date, in epoch
     arithmetic, so it does not depend on the session time zone.
     """
-    delay = (F.unix_seconds(F.col("o_ingested_at")) - F.unix_date(F.col("o_orderdate")) * F.lit(86400)) / F.lit(
-        3600.0
-    )
+    micros = F.unix_micros(F.col("o_ingested_at")) - F.unix_date(F.col("o_orderdate")).cast("long") * F.lit(86_400_000_000)
+    delay = micros / F.lit(3_600_000_000.0)
     dated = orders.filter(F.col("o_orderdate").isNotNull() & F.col("o_ingested_at").isNotNull()).select(
         F.year("o_orderdate").alias("order_year"), delay.alias("d")
     )
