@@ -25,11 +25,12 @@ def dim_customer(customer: DataFrame, nation: DataFrame, region: DataFrame) -> D
 
     One row per customer row: nation and region have one row per key, so the
     joins add and drop nothing, and a customer with a null or unknown nation keeps
-    its row with nulls. Both reference tables are broadcast after a row count
-    bounds them; the customer side is never shuffled for these joins.
+    its row with nulls. Spark broadcasts the two reference tables when their size
+    statistics are small (they have one row per nation and region), so the
+    customer side is not shuffled for these joins.
     """
-    with_nation = left_join_suffix(customer, nation, "nationkey", "_nation", broadcast_right=True)
-    with_region = left_join_suffix(with_nation, region, "regionkey", "_region", broadcast_right=True)
+    with_nation = left_join_suffix(customer, nation, "nationkey", "_nation")
+    with_region = left_join_suffix(with_nation, region, "regionkey", "_region")
     # Not every input carries both comment columns, so the rename is lenient here.
     return rename_columns(with_region, DIM_CUSTOMER_RENAMES, strict=False)
 

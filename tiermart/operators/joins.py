@@ -42,9 +42,12 @@ def left_join_suffix(
 ) -> DataFrame:
     """Join ``right`` to ``left`` on equal ``on`` columns (nulls never match).
 
-    ``broadcast_right`` broadcasts the right side after a row count bounds it.
-    ``spread_hot_keys`` salts keys that dominate ``left`` (True samples for them,
-    a list gives them); it is ignored when the right side is broadcast.
+    By default Spark chooses the join: it broadcasts a side whose size statistics
+    are under ``spark.sql.autoBroadcastJoinThreshold`` (and, with adaptive
+    execution, re-checks measured sizes at run time), else it shuffles both.
+    ``broadcast_right`` forces the broadcast, after a row count bounds the right
+    side. ``spread_hot_keys`` salts keys that dominate ``left`` (True samples for
+    them, a list gives them); it is ignored when the right side is broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
     for k in keys:

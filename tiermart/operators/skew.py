@@ -31,6 +31,22 @@ def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+# Inputs smaller than this cannot overload a task, so they are not sampled for hot keys.
+SKEW_MIN_INPUT_BYTES = 256 * 1024 * 1024
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files ``df`` reads (file-system metadata only, no Spark job)."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += int(path.getFileSystem(conf).getFileStatus(path).getLen())
+    return total
+
+
 def find_hot_keys(
     df: DataFrame,
     keys: Sequence[str],
@@ -38,6 +54,7 @@ def find_hot_keys(
     partitions: int | None = None,
     fraction: float = 0.01,
     min_sample_rows: int = 200,
+    min_input_bytes: int = SKEW_MIN_INPUT_BYTES,
     seed: int = 17,
 ) -> HotKeys:
     """Non-null keys of ``df`` that hold more than ``1/partitions`` of a row sample.
@@ -45,7 +62,10 @@ def find_hot_keys(
     Returns ``[(key_tuple, salts)]``, where ``salts`` is the number of tasks the
     key's rows should be spread over (at most ``partitions``). Keys seen fewer
     than ``min_sample_rows`` times in the sample are never hot: they fit a task.
+    Inputs under ``min_input_bytes`` are not sampled at all.
     """
+    if min_input_bytes > 0 and input_bytes(df) < min_input_bytes:
+        return []
     parts = partitions or _shuffle_partitions(df)
     sample = df.select(*keys).sample(withReplacement=False, fraction=fraction, seed=seed)
     counts = sample.groupBy(*keys).count().persist()
@@ -154,12 +174,18 @@ def skew_safe_join(
     partitions: int | None = None,
     fraction: float = 0.01,
     min_sample_rows: int = 200,
+    min_input_bytes: int = SKEW_MIN_INPUT_BYTES,
     null_safe: bool = False,
 ) -> DataFrame:
     """``salted_join`` with hot keys found by sampling ``left`` unless given."""
     if hot is None:
         hot = find_hot_keys(
-            left, left_keys, partitions=partitions, fraction=fraction, min_sample_rows=min_sample_rows
+            left,
+            left_keys,
+            partitions=partitions,
+            fraction=fraction,
+            min_sample_rows=min_sample_rows,
+            min_input_bytes=min_input_bytes,
         )
     return salted_join(
         left, right, left_keys, right_keys, how, hot, partitions=partitions, null_safe=null_safe

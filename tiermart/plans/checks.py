@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from tiermart.operators import quality as q
 from tiermart.plans.model import model
-from tiermart.sources.storage import cut_lineage
 
 DRIFT_THRESHOLD = 5.0
 
@@ -27,13 +26,15 @@ def check_variance(spark: SparkSession, root: str, threshold: float = DRIFT_THRE
 def validation_rows(mart: DataFrame, history: DataFrame, threshold: float = DRIFT_THRESHOLD) -> list[Row]:
     """The uniqueness row, then, only if it passed, the drift rows (both evaluated now).
 
+    Both checks run in one job (they have no side effects); the drift rows are
+    dropped when the uniqueness check fails, which is the order the gate applies.
     The rows are collected before the caller records anything, so the drift check
     can never compare a run with its own history row.
     """
-    rows = q.check_no_duplicates(mart, ["customer_key"]).collect()
-    if q.first_failure(rows) is None:
-        rows += q.check_variance(mart, history, threshold).collect()
-    return rows
+    unique = q.check_no_duplicates(mart, ["customer_key"])
+    rows = q.union_reports([unique, q.check_variance(mart, history, threshold)]).collect()
+    first, drift = rows[0], rows[1:]
+    return [first] if q.first_failure([first]) is not None else [first, *drift]
 
 
 def validate_dataset_rows(mart: DataFrame, history: DataFrame, threshold: float = DRIFT_THRESHOLD) -> DataFrame:
@@ -51,5 +52,4 @@ def validate_or_raise(mart: DataFrame, history: DataFrame, threshold: float = DR
 def validate_dataset(spark: SparkSession, root: str) -> DataFrame:
     """The validation report of the mart against the latest recorded run."""
     m = model(spark, root)
-    mart = cut_lineage(m.customer_outreach_metrics)
-    return validate_dataset_rows(mart, m.sources["run_metadata"])
+    return validate_dataset_rows(m.customer_outreach_metrics, m.sources["run_metadata"])

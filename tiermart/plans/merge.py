@@ -109,4 +109,4 @@ def outreach_mart_current_orders(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(spark, root)
     current = latest_orders(bronze.bronze_orders(src["purchase_orders"]))
     m = Model(src, orders=current)
-    return gold.customer_outreach_metrics(m.fct_orders, m.wide_lineitem, m.dim_customer)
+    return gold.customer_outreach_metrics(m.fct_orders, m.wide_lineitem, m.bronze_customer)

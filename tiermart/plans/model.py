@@ -91,7 +91,10 @@ class Model:
 
     @cached_property
     def customer_outreach_metrics(self) -> DataFrame:
-        return gold.customer_outreach_metrics(self.fct_orders, self.wide_lineitem, self.dim_customer)
+        # The mart needs only each customer key's distinct names. The dimension's
+        # nation and region lookups keep every customer row and add no
+        # (key, name) pair, so the names are read from the customers directly.
+        return gold.customer_outreach_metrics(self.fct_orders, self.wide_lineitem, self.bronze_customer)
 
     @cached_property
     def wide_lineitem_enriched(self) -> DataFrame:
@@ -155,7 +158,7 @@ def bronze_partsupp(spark: SparkSession, root: str) -> DataFrame:
 def customer_nation_join(spark: SparkSession, root: str) -> DataFrame:
     """Bronze customers left-joined to bronze nations on ``nationkey``, suffix ``_nation``."""
     m = model(spark, root)
-    return _left_join_suffix(m.bronze_customer, m.bronze_nation, "nationkey", "_nation", broadcast_right=True)
+    return _left_join_suffix(m.bronze_customer, m.bronze_nation, "nationkey", "_nation")
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:

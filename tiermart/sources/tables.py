@@ -39,11 +39,34 @@ def check_schema(actual: StructType, declared: StructType, name: str) -> None:
         )
 
 
+# Stored tables whose schema was checked, by (path, declared schema), with the
+# file-system stamp (length, modification time) they had when checked.
+_CHECKED: dict[tuple[str, str], tuple[int, int]] = {}
+
+
+def _stamp(spark: SparkSession, path: str) -> tuple[int, int]:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    status = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath)
+    return int(status.getLen()), int(status.getModificationTime())
+
+
 def scan_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Every row and column of source ``name``, unchanged, after checking its schema."""
+    """Every row and column of source ``name``, unchanged, after checking its schema.
+
+    The stored schema is read from the files and compared with the declaration
+    the first time a table is seen and again whenever it changes on storage;
+    otherwise the table is read with the declared schema, which skips inference.
+    """
     declared = schema if schema is not None else SOURCE_SCHEMAS[name]
-    df = spark.read.parquet(table_path(root, name))
+    path = table_path(root, name)
+    key = (path, declared.json())
+    stamp = _stamp(spark, path)
+    if _CHECKED.get(key) == stamp:
+        return spark.read.schema(declared).parquet(path)
+    df = spark.read.parquet(path)
     check_schema(df.schema, declared, name)
+    _CHECKED[key] = stamp
     return df
 
 
