@@ -150,10 +150,10 @@ def salted_join(
     r_salted = right.withColumn(
         _SALT,
         F.explode(
-            F.when(right_salts.isNotNull(), F.sequence(F.lit(0), right_salts - 1)).otherwise(
+            F.when(right_salts.isNotNull(), F.sequence(F.lit(0), (right_salts - 1).cast("int"))).otherwise(
                 F.array(F.lit(0))
             )
-        ).cast("int"),
+        ),
     )
     rs = r_salted.withColumnRenamed(_SALT, _SALT + "_r")
     cond = [equal(l_salted[lk], rs[rk]) for lk, rk in zip(left_keys, right_keys)]
