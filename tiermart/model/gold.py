@@ -56,9 +56,18 @@ def order_lineitem_metrics(lineitem: DataFrame) -> DataFrame:
     return lineitem.groupBy("order_key").agg(F.count("linenumber").alias("num_lineitems"))
 
 
-def orders_with_item_counts(wide_orders_df: DataFrame, item_counts: DataFrame) -> DataFrame:
-    """``wide_orders`` plus each order's ``num_lineitems``; null when the order has no lines."""
-    return left_join_suffix(wide_orders_df, item_counts, "order_key")
+def orders_with_item_counts(fct_orders: DataFrame, dim_customer: DataFrame, item_counts: DataFrame) -> DataFrame:
+    """``wide_orders`` plus each order's ``num_lineitems``; null when the order has no lines.
+
+    The counts are joined to the narrow order rows first, on ``order_key``, and
+    the customer columns are added after, so the wide rows are shuffled once.
+    The counts have one row per key, so either order gives the same rows.
+    """
+    counted = left_join_suffix(fct_orders, item_counts, "order_key")
+    hot = find_hot_keys(fct_orders, ["customer_key"])
+    wide = left_join_suffix(counted, dim_customer, "customer_key", "_right", spread_hot_keys=hot)
+    rest = [c for c in wide.columns if c != "num_lineitems"]
+    return wide.select(*[F.col(f"`{c}`") for c in rest], "num_lineitems")
 
 
 def _prefixed(df: DataFrame, key_cols: list[str], prefix: str, renames: dict[str, str] | None = None):

@@ -87,7 +87,7 @@ class Model:
 
     @cached_property
     def orders_with_item_counts(self) -> DataFrame:
-        return gold.orders_with_item_counts(self.wide_orders, self.order_lineitem_metrics)
+        return gold.orders_with_item_counts(self.fct_orders, self.dim_customer, self.order_lineitem_metrics)
 
     @cached_property
     def customer_outreach_metrics(self) -> DataFrame:
