@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermart.model import bronze, gold
-from tiermart.sources.storage import list_folder_names, new_run_folder
+from tiermart.sources.storage import list_folder_names, new_run_folder, path_exists
 from tiermart.sources.tables import Sources
 from tiermart.streaming.sources import stream_table
 
@@ -108,9 +108,17 @@ class MartStream:
         self.customers = customers
 
     def _latest_before(self, sub: str, batch_id: int) -> str | None:
+        """The newest completely written ``sub`` folder of a batch before ``batch_id``.
+
+        A folder counts once its write committed (it holds ``_SUCCESS``), so a
+        batch stopped halfway is never read; its replay rewrites it.
+        """
         done = sorted(int(n) for n in list_folder_names(self.spark, f"{self.folder}/{sub}") if n.isdigit())
-        earlier = [b for b in done if b < batch_id]
-        return f"{self.folder}/{sub}/{earlier[-1]}" if earlier else None
+        for b in reversed([b for b in done if b < batch_id]):
+            path = f"{self.folder}/{sub}/{b}"
+            if path_exists(self.spark, f"{path}/_SUCCESS"):
+                return path
+        return None
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
