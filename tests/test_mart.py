@@ -10,6 +10,7 @@ from tests.conftest import assert_same_rows
 from tiermart.model import gold
 from tiermart.model import metrics as mm
 from tiermart.plans.model import model
+from tiermart.plans.profiling import differing_customers, mart_differences
 
 
 def _fixture(spark):
@@ -95,3 +96,14 @@ def test_fast_mart_equals_grouping_the_one_big_table(spark, odd, sf001):
         fast = m.customer_outreach_metrics.collect()
         literal = _literal_mart(m.orders_with_item_counts).collect()
         assert_same_rows([tuple(r) for r in fast], [tuple(r) for r in literal])
+
+
+def test_single_pass_diff_equals_the_outer_join_comparison(spark, odd, sf001):
+    for root in (odd, sf001):
+        m = model(spark, root)
+        src = m.sources
+        inner = gold.customer_outreach_sql(src["purchase_orders"], src["order_lines"], src["buyers"])
+        general = mart_differences(m.customer_outreach_metrics, inner)
+        single = differing_customers(gold.left_inner_comparison(m.fct_orders, m.wide_lineitem, m.bronze_customer))
+        assert single.columns == general.columns
+        assert_same_rows([tuple(r) for r in single.collect()], [tuple(r) for r in general.collect()])

@@ -94,9 +94,10 @@ def wide_lineitem_enriched(
         *_prefixed(partsupp, ["partkey", "suppkey"], "", {"comment": "partsupp_comment"}),
     )
     with_part = pairs.join(p, pairs["partkey"] == p["__pk"], "left").drop("__pk")
-    with_supp = salted_join(
-        with_part, s, ["suppkey"], ["__sk"], "left", find_hot_keys(with_part, ["suppkey"])
-    ).drop("__sk")
+    # Suppliers are sampled on the line items' key column, a cheap scan; a
+    # supplier that dominates the lines is salted in the pair join too.
+    hot_suppliers = find_hot_keys(fct_lineitem, ["suppkey"])
+    with_supp = salted_join(with_part, s, ["suppkey"], ["__sk"], "left", hot_suppliers).drop("__sk")
     dim = with_supp.join(
         ps, (with_supp["partkey"] == ps["__pk2"]) & (with_supp["suppkey"] == ps["__sk2"]), "left"
     ).drop("__pk2", "__sk2")
@@ -180,6 +181,62 @@ def customer_outreach_metrics(orders: DataFrame, lineitem: DataFrame, customers:
     return finish_mart(order_figures(priced, ["customer_key"]), customers)
 
 
+def line_counts(lineitem: DataFrame) -> DataFrame:
+    """Per order key, lines with a line number (``num_lineitems``) and all lines (``item_count``)."""
+    return lineitem.groupBy("order_key").agg(
+        F.count("linenumber").alias("num_lineitems"), F.count(F.lit(1)).alias("item_count")
+    )
+
+
+def left_inner_comparison(orders: DataFrame, lineitem: DataFrame, customers: DataFrame) -> DataFrame:
+    """Both mart forms side by side, per (customer_key, customer_name) of the left-joined mart.
+
+    Every inner-form row (a buyer's key and name with at least one order that has
+    lines) is also a left-mart row, so one aggregation per customer key carries
+    both: the left figures over every order row, the inner figures over order rows
+    that have lines (conditional aggregates), and buyer names are joined once. The
+    line items are scanned and shuffled once, and no outer join is needed.
+    Columns: key, name, ``in_inner``, then ``left_``/``inner_`` min, max and means.
+    """
+    counts = line_counts(lineitem)
+    counted = orders.select("order_key", "customer_key", "totalprice").join(counts, "order_key", "left")
+    has_lines = F.col("item_count").isNotNull()
+    price_in = F.when(has_lines, F.col("totalprice"))
+    per_key = counted.groupBy("customer_key").agg(
+        F.min("totalprice").alias("l_min"),
+        F.max("totalprice").alias("l_max"),
+        F.sum("totalprice").alias("l_sum"),
+        F.count("totalprice").alias("l_n"),
+        F.sum("num_lineitems").alias("l_items"),
+        F.count("num_lineitems").alias("l_orders"),
+        F.min(price_in).alias("i_min"),
+        F.max(price_in).alias("i_max"),
+        F.sum(price_in).alias("i_sum"),
+        F.count(price_in).alias("i_n"),
+        F.sum("item_count").alias("i_items"),
+        F.count("item_count").alias("i_orders"),
+    )
+    names = customers.select(F.col("customer_key").alias("__ck"), F.col("name").alias("customer_name"))
+    named = per_key.join(names, per_key["customer_key"] == names["__ck"], "left")
+    in_inner = F.col("__ck").isNotNull() & (F.col("i_orders") > 0)
+    out = named.select(
+        "customer_key",
+        "customer_name",
+        in_inner.alias("in_inner"),
+        F.col("l_min").alias("left_min_order_value"),
+        F.col("l_max").alias("left_max_order_value"),
+        F.when(F.col("l_n") > 0, F.col("l_sum").cast("double") / F.col("l_n")).alias("left_avg_order_value"),
+        F.when(F.col("l_orders") > 0, F.col("l_items").cast("double") / F.col("l_orders")).alias(
+            "left_avg_num_items_per_order"
+        ),
+        F.when(in_inner, F.col("i_min")).alias("inner_min_order_value"),
+        F.when(in_inner, F.col("i_max")).alias("inner_max_order_value"),
+        F.when(in_inner, F.try_divide(F.col("i_sum").cast("double"), F.col("i_n"))).alias("inner_avg_order_value"),
+        F.when(in_inner, F.col("i_items").cast("double") / F.col("i_orders")).alias("inner_avg_num_items_per_order"),
+    )
+    return out.dropDuplicates(["customer_key", "customer_name"])
+
+
 def preview(mart: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` mart rows by customer key, then name, nulls first: a top-n, not a sort."""
     return mart.orderBy(F.asc_nulls_first("customer_key"), F.asc_nulls_first("customer_name")).limit(n)

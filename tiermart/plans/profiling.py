@@ -211,7 +211,26 @@ def mart_differences(left_mart: DataFrame, inner_mart: DataFrame) -> DataFrame:
     )
 
 
+def differing_customers(comparison: DataFrame) -> DataFrame:
+    """Rows of ``gold.left_inner_comparison`` missing from the inner form or with differing figures."""
+    same = F.col("in_inner")
+    for c in ("min_order_value", "max_order_value"):
+        same = same & F.col("left_" + c).eqNullSafe(F.col("inner_" + c))
+    for c in ("avg_order_value", "avg_num_items_per_order"):
+        same = same & _close("left_" + c, "inner_" + c)
+    return comparison.filter(~same).select(
+        "customer_key",
+        "customer_name",
+        F.lit(True).alias("in_left"),
+        "in_inner",
+        "left_avg_order_value",
+        "inner_avg_order_value",
+        "left_avg_num_items_per_order",
+        "inner_avg_num_items_per_order",
+    )
+
+
 def mart_left_inner_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose figures differ between the left-joined mart and the inner-join form."""
     m = model(spark, root)
-    inner = gold.customer_outreach_sql(m.sources["purchase_orders"], m.sources["order_lines"], m.sources["buyers"])
-    return mart_differences(m.customer_outreach_metrics, inner)
+    return differing_customers(gold.left_inner_comparison(m.fct_orders, m.wide_lineitem, m.bronze_customer))
