@@ -109,12 +109,15 @@ def salted_join(
     *,
     partitions: int | None = None,
     null_safe: bool = False,
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join ``left`` to ``right`` on equal keys, spreading the ``hot`` keys of ``left``.
 
     ``how`` is one of ``inner``, ``left``, ``left_semi`` or ``left_anti``; the
     output columns are those of the plain join on the given key columns. With
     ``null_safe`` a null key matches a null key, and null-key rows are not spread.
+    ``salt_by`` names the left columns hashed for the salt (all columns by
+    default); columns that tell a hot key's rows apart make the hash cheaper.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for salting: {how}")
@@ -131,7 +134,7 @@ def salted_join(
     salt_map = _salt_map(hot, single)
 
     lkey_cols = [F.col(f"`{k}`") for k in left_keys]
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in left.columns])
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in (salt_by or left.columns)])
     left_salts = F.try_element_at(salt_map, _key_expr(lkey_cols))
     any_null = F.lit(False)
     if not null_safe:
