@@ -11,6 +11,7 @@ of two writers racing for one name exactly one succeeds on HDFS-style stores.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -69,9 +70,28 @@ def list_file_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath) if s.isFile())
 
 
+def _create_local_exclusive(local_path: str, payload: bytes) -> bool:
+    os.makedirs(os.path.dirname(local_path), exist_ok=True)
+    try:
+        fd = os.open(local_path, os.O_CREAT | os.O_EXCL | os.O_WRONLY, 0o644)
+    except FileExistsError:
+        return False
+    with os.fdopen(fd, "wb") as out:
+        out.write(payload)
+    return True
+
+
 def create_exclusive(spark: SparkSession, path: str, payload: bytes) -> bool:
-    """Create ``path`` holding ``payload``; False if it already exists."""
+    """Create ``path`` holding ``payload``; False if it already exists.
+
+    On a local file system this is an ``O_EXCL`` create, since Hadoop's local
+    ``create(overwrite=false)`` checks and creates in two steps; elsewhere it is
+    the file system's own ``create(overwrite=false)``.
+    """
     fs, jpath = _fs_and_path(spark, path)
+    uri = fs.makeQualified(jpath).toUri()
+    if str(uri.getScheme()) == "file":
+        return _create_local_exclusive(str(uri.getPath()), payload)
     if fs.exists(jpath):
         return False
     try:
