@@ -53,3 +53,19 @@ def test_streamed_mart_equals_batch_mart_when_lines_come_first(spark, odd, tmp_p
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
     assert isinstance(stream, MartStream)
     assert Sources(spark, root)["buyers"].count() == spark.read.parquet(f"{odd}/buyers.parquet").count()
+
+
+def test_replayed_micro_batch_changes_nothing(spark, odd, tmp_path):
+    from tiermart.streaming.mart import line_events, order_events
+
+    src = Sources(spark, odd)
+    customers = bronze.bronze_customer(src["buyers"])
+    orders = order_events(bronze.bronze_orders(src["purchase_orders"]))
+    lines = line_events(bronze.bronze_lineitem(src["order_lines"]))
+    stream = MartStream(spark, str(tmp_path / "mart"), customers)
+    stream.apply(lines, 0)
+    stream.apply(orders, 1)
+    # A stop after batch 1's writes but before its commit replays batch 1.
+    stream.apply(orders, 1)
+    want = model(spark, odd).customer_outreach_metrics
+    assert_same_rows([tuple(r) for r in stream.current().collect()], [tuple(r) for r in want.collect()])

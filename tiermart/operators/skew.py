@@ -35,8 +35,12 @@ def _shuffle_partitions(df: DataFrame) -> int:
 SKEW_MIN_INPUT_BYTES = 256 * 1024 * 1024
 
 
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the files ``df`` reads (file-system metadata only, no Spark job)."""
+def input_reaches(df: DataFrame, limit: int) -> bool:
+    """Whether the files ``df`` reads hold at least ``limit`` bytes.
+
+    File-system metadata only, no Spark job; it stops at the first files that
+    reach the limit, so a table of many large files costs a few lookups.
+    """
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -44,7 +48,9 @@ def input_bytes(df: DataFrame) -> int:
     for f in df.inputFiles():
         path = jvm.org.apache.hadoop.fs.Path(f)
         total += int(path.getFileSystem(conf).getFileStatus(path).getLen())
-    return total
+        if total >= limit:
+            return True
+    return False
 
 
 def find_hot_keys(
@@ -64,7 +70,7 @@ def find_hot_keys(
     than ``min_sample_rows`` times in the sample are never hot: they fit a task.
     Inputs under ``min_input_bytes`` are not sampled at all.
     """
-    if min_input_bytes > 0 and input_bytes(df) < min_input_bytes:
+    if min_input_bytes > 0 and not input_reaches(df, min_input_bytes):
         return []
     parts = partitions or _shuffle_partitions(df)
     sample = df.select(*keys).sample(withReplacement=False, fraction=fraction, seed=seed)
