@@ -133,3 +133,13 @@ def test_drift_series_and_gaps_match_a_python_walk(spark, odd):
             want_gaps.append((a, b, hours))
     got_gaps = [(r["run_id"], r["next_run_id"], r["gap_hours"]) for r in freshness_gaps(history).collect()]
     assert sorted(got_gaps) == sorted(want_gaps)
+
+
+def test_predecessor_with_empty_ranges(spark):
+    ids = [f"2026-01-0{d}-00-00" for d in range(1, 8)]
+    df = spark.createDataFrame([(i, f"m{i}") for i in ids], "run_id string, metadata string")
+    got = {
+        r["run_id"]: (r["previous_run_id"], r["previous_metadata"])
+        for r in with_previous(df, "run_id", ["metadata"], partitions=32).collect()
+    }
+    assert got == {rid: ((ids[i - 1], f"m{ids[i - 1]}") if i else (None, None)) for i, rid in enumerate(ids)}

@@ -1 +1 @@
-"""tiermart."""
+"""Structured Streaming jobs: exactly-once bronze landing and the continuously updated mart."""
