@@ -38,16 +38,20 @@ def _brute_force_orders(rows):
 def test_batched_merge_equals_one_pass_and_resumes(spark, odd, tmp_path):
     orders = bronze.bronze_orders(Sources(spark, odd)["purchase_orders"])
     want = _brute_force_orders(orders.collect())
-    target = UpsertTarget(spark, str(tmp_path / "orders"))
+    target = UpsertTarget(spark, str(tmp_path / "orders"), latest_orders)
     batches = sorted(r[0] for r in orders.select(batch_of("ingested_at")).distinct().collect())
     # A first run stopped after two batches, then a full run that resumes.
     partial = orders.filter(batch_of("ingested_at") <= batches[1])
-    merge_batches(partial, target, latest_orders)
+    merge_batches(partial, target, compact_every=2)
     assert target.committed() == batches[:2]
-    resumed = merge_batches(orders, target, latest_orders)
+    resumed = merge_batches(orders, target, compact_every=3)
     assert_same_rows([tuple(r) for r in resumed.collect()], want)
-    replayed = merge_batches(orders, target, latest_orders)
+    assert target.pending() == 0
+    replayed = merge_batches(orders, target)
     assert_same_rows([tuple(r) for r in replayed.collect()], want)
+    # Replaying a batch's rows on top of the state changes nothing.
+    again = latest_orders(target.current().unionByName(orders.filter(batch_of("ingested_at") == batches[0])))
+    assert_same_rows([tuple(r) for r in again.collect()], want)
     assert_same_rows([tuple(r) for r in latest_orders(orders).collect()], want)
 
 

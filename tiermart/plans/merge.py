@@ -1,10 +1,17 @@
 """Upserting extracts into current-state tables, batch by batch, restartable.
 
-The extract is cut into batches by ingestion time. Each batch is merged into the
-target (latest version per key wins), the merged state is written as a new
-version, and a commit record names it. A restart skips committed batches; a
-replayed batch changes nothing because the merge is a maximum. Each version is
-read back from storage before the next merge, so lineage never grows.
+The extract is cut into batches by ingestion time. Because the merge (latest
+version per key wins) is a maximum, it is associative, commutative and
+idempotent, so the target is kept merge-on-read:
+
+- each batch writes only its own per-key winners as a delta, so a batch costs
+  work in proportion to the batch, not to the table;
+- a commit record names the delta; a restart skips committed batches, and a
+  replayed batch changes nothing;
+- the current state is the merge of the latest compacted snapshot with the
+  deltas committed after it; every ``compact_every`` batches, and at the end of
+  a run, the deltas are folded into a new snapshot, which bounds what a read
+  merges. Snapshots and deltas are read back from storage, so lineage stays short.
 """
 
 from __future__ import annotations
@@ -24,6 +31,7 @@ from tiermart.sources.tables import Sources
 
 # Ingestion batches: whole 365-day spans of epoch time, so batching does not depend on a time zone.
 BATCH_SECONDS = 365 * 86400
+COMPACT_EVERY = 8
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -33,35 +41,70 @@ def batch_of(ingested_at: str) -> F.Column:
 
 
 class UpsertTarget:
-    """A current-state table kept as one version per committed batch."""
+    """A current-state table kept as a compacted snapshot plus committed per-batch deltas."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, merge: Merge):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.merge = merge
+
+    def _records(self, kind: str) -> dict[int, str]:
+        names = list_file_names(self.spark, f"{self.folder}/{kind}")
+        out = {}
+        for n in names:
+            if n.endswith(".json"):
+                record = json.loads(read_text(self.spark, f"{self.folder}/{kind}/{n}"))
+                out[int(n[: -len(".json")])] = record["path"]
+        return out
 
     def committed(self) -> list[int]:
-        names = list_file_names(self.spark, f"{self.folder}/commits")
-        return sorted(int(n[: -len(".json")]) for n in names if n.endswith(".json"))
+        return sorted(self._records("commits"))
+
+    def _write(self, kind: str, batch: int, df: DataFrame) -> bool:
+        path = f"{self.folder}/{kind}-data/{batch}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        record = json.dumps({"batch": batch, "path": path}).encode("utf-8")
+        return create_exclusive(self.spark, f"{self.folder}/{kind}/{batch}.json", record)
+
+    def commit(self, batch: int, rows: DataFrame) -> bool:
+        """Write the batch's own winners as a delta and commit it (once per batch)."""
+        return self._write("commits", batch, self.merge(rows))
 
     def current(self) -> DataFrame | None:
-        done = self.committed()
-        if not done:
+        snapshots = self._records("snapshots")
+        base_batch = max(snapshots) if snapshots else None
+        parts = [self.spark.read.parquet(snapshots[base_batch])] if snapshots else []
+        for b, path in sorted(self._records("commits").items()):
+            if base_batch is None or b > base_batch:
+                parts.append(self.spark.read.parquet(path))
+        if not parts:
             return None
-        record = json.loads(read_text(self.spark, f"{self.folder}/commits/{done[-1]}.json"))
-        return self.spark.read.parquet(record["path"])
-
-    def commit(self, batch: int, merged: DataFrame) -> bool:
-        path = f"{self.folder}/versions/{batch}/{uuid.uuid4().hex}"
-        merged.write.parquet(path)
-        record = json.dumps({"batch": batch, "path": path}).encode("utf-8")
-        return create_exclusive(self.spark, f"{self.folder}/commits/{batch}.json", record)
+        if len(parts) == 1:
+            return parts[0]
+        combined = parts[0]
+        for p in parts[1:]:
+            combined = combined.unionByName(p)
+        return self.merge(combined)
+
+    def pending(self) -> int:
+        snapshots = self._records("snapshots")
+        base = max(snapshots) if snapshots else None
+        return sum(1 for b in self.committed() if base is None or b > base)
+
+    def compact(self) -> None:
+        """Fold the committed deltas into a new snapshot labelled with the last batch."""
+        done = self.committed()
+        if done and self.pending() > 0:
+            self._write("snapshots", done[-1], self.current())
 
 
-def merge_batches(extract: DataFrame, target: UpsertTarget, merge: Merge, ingested_at: str = "ingested_at") -> DataFrame:
+def merge_batches(
+    extract: DataFrame, target: UpsertTarget, ingested_at: str = "ingested_at", compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     """Upsert ``extract`` into ``target`` batch by batch, resuming after the last commit.
 
     The batch ids are few (one per ingestion span) and are the only values that
-    reach the driver.
+    reach the driver. Returns the current state after the last batch, compacted.
     """
     tagged = extract.withColumn("__batch", batch_of(ingested_at))
     batches = [r[0] for r in tagged.select("__batch").distinct().orderBy("__batch").collect() if r[0] is not None]
@@ -69,15 +112,15 @@ def merge_batches(extract: DataFrame, target: UpsertTarget, merge: Merge, ingest
     for b in batches:
         if b in done:
             continue
-        rows = tagged.filter(F.col("__batch") == b).drop("__batch")
-        previous = target.current()
-        combined = rows if previous is None else previous.unionByName(rows)
-        target.commit(b, merge(combined))
+        target.commit(b, tagged.filter(F.col("__batch") == b).drop("__batch"))
+        if target.pending() >= compact_every:
+            target.compact()
+    target.compact()
     nulls = tagged.filter(F.col("__batch").isNull()).drop("__batch")
     current = target.current()
     if current is None:
-        return merge(nulls)
-    return merge(current.unionByName(nulls))
+        return target.merge(nulls)
+    return target.merge(current.unionByName(nulls))
 
 
 def latest_orders(orders: DataFrame) -> DataFrame:
@@ -93,15 +136,15 @@ def latest_lines(lines: DataFrame) -> DataFrame:
 def order_upsert_merge(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Merge the order extract into a current-state orders table, batch by batch."""
     orders = bronze.bronze_orders(Sources(spark, root)["purchase_orders"])
-    target = UpsertTarget(spark, folder or new_run_folder(spark, "orders-current"))
-    return merge_batches(orders, target, latest_orders)
+    target = UpsertTarget(spark, folder or new_run_folder(spark, "orders-current"), latest_orders)
+    return merge_batches(orders, target)
 
 
 def line_upsert_merge(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Merge the line-item extract into a current-state line table, batch by batch."""
     lines = bronze.bronze_lineitem(Sources(spark, root)["order_lines"])
-    target = UpsertTarget(spark, folder or new_run_folder(spark, "lines-current"))
-    return merge_batches(lines, target, latest_lines)
+    target = UpsertTarget(spark, folder or new_run_folder(spark, "lines-current"), latest_lines)
+    return merge_batches(lines, target)
 
 
 def outreach_mart_current_orders(spark: SparkSession, root: str) -> DataFrame:
