@@ -38,13 +38,15 @@ def _brute_force_orders(rows):
 def test_batched_merge_equals_one_pass_and_resumes(spark, odd, tmp_path):
     orders = bronze.bronze_orders(Sources(spark, odd)["purchase_orders"])
     want = _brute_force_orders(orders.collect())
-    target = UpsertTarget(spark, str(tmp_path / "orders"), latest_orders)
+    target = UpsertTarget(spark, str(tmp_path / "orders"), ["order_key"], "ingested_at")
     batches = sorted(r[0] for r in orders.select(batch_of("ingested_at")).distinct().collect())
     # A first run stopped after two batches, then a full run that resumes.
     partial = orders.filter(batch_of("ingested_at") <= batches[1])
-    merge_batches(partial, target, compact_every=2)
+    merge_batches(partial, target)
     assert target.committed() == batches[:2]
-    resumed = merge_batches(orders, target, compact_every=3)
+    # One more batch arrives on its own, then the rest of the extract.
+    target.commit(batches[2], orders.filter(batch_of("ingested_at") == batches[2]))
+    resumed = merge_batches(orders, target)
     assert_same_rows([tuple(r) for r in resumed.collect()], want)
     assert target.pending() == 0
     replayed = merge_batches(orders, target)

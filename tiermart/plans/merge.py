@@ -9,9 +9,9 @@ idempotent, so the target is kept merge-on-read:
 - a commit record names the delta; a restart skips committed batches, and a
   replayed batch changes nothing;
 - the current state is the merge of the latest compacted snapshot with the
-  deltas committed after it; every ``compact_every`` batches, and at the end of
-  a run, the deltas are folded into a new snapshot, which bounds what a read
-  merges. Snapshots and deltas are read back from storage, so lineage stays short.
+  deltas committed after it; at the end of a run the deltas are folded into a
+  new snapshot, which bounds what a read merges. Snapshots and deltas are read
+  back from storage, so lineage stays short.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tiermart.model import bronze, gold
 from tiermart.operators.latest import latest_versions, latest_versions_matchable
@@ -31,55 +32,90 @@ from tiermart.sources.tables import Sources
 
 # Ingestion batches: whole 365-day spans of epoch time, so batching does not depend on a time zone.
 BATCH_SECONDS = 365 * 86400
-COMPACT_EVERY = 8
 
 Merge = Callable[[DataFrame], DataFrame]
 
 
+# Rows without an ingestion time land in this batch, before every dated one. The
+# merge is a maximum, so which batch a row lands in does not change the result.
+UNDATED_BATCH = -1
+
+
 def batch_of(ingested_at: str) -> F.Column:
-    return F.floor(F.unix_seconds(F.col(ingested_at)) / F.lit(BATCH_SECONDS)).cast("long")
+    span = F.floor(F.unix_seconds(F.col(ingested_at)) / F.lit(BATCH_SECONDS)).cast("long")
+    return F.coalesce(span, F.lit(UNDATED_BATCH).cast("long"))
 
 
 class UpsertTarget:
-    """A current-state table kept as a compacted snapshot plus committed per-batch deltas."""
+    """A current-state table kept as a compacted snapshot plus committed per-batch deltas.
+
+    ``keys`` identify a row's current version and ``version`` orders versions. With
+    ``matchable`` set, rows with a null key part cannot be matched and are kept
+    once each instead.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, merge: Merge):
+    def __init__(self, spark: SparkSession, folder: str, keys: list[str], version: str, matchable: bool = False):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.merge = merge
+        self.keys = list(keys)
+        self.version = version
+        self.matchable = matchable
+
+    def merge(self, rows: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+        keys = [*extra_keys, *self.keys]
+        if self.matchable:
+            return latest_versions_matchable(rows, keys, self.version)
+        return latest_versions(rows, keys, self.version)
 
-    def _records(self, kind: str) -> dict[int, str]:
+    def _records(self, kind: str) -> dict[int, dict]:
         names = list_file_names(self.spark, f"{self.folder}/{kind}")
         out = {}
         for n in names:
             if n.endswith(".json"):
-                record = json.loads(read_text(self.spark, f"{self.folder}/{kind}/{n}"))
-                out[int(n[: -len(".json")])] = record["path"]
+                out[int(n[: -len(".json")])] = json.loads(read_text(self.spark, f"{self.folder}/{kind}/{n}"))
         return out
 
+    def _read(self, record: dict) -> DataFrame:
+        """A committed delta or snapshot, read with the schema its record carries."""
+        return self.spark.read.schema(StructType.fromJson(record["schema"])).parquet(record["path"])
+
     def committed(self) -> list[int]:
         return sorted(self._records("commits"))
 
-    def _write(self, kind: str, batch: int, df: DataFrame) -> bool:
-        path = f"{self.folder}/{kind}-data/{batch}/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        record = json.dumps({"batch": batch, "path": path}).encode("utf-8")
+    def _record(self, kind: str, batch: int, path: str, schema: StructType) -> bool:
+        record = json.dumps({"batch": batch, "path": path, "schema": schema.jsonValue()}).encode("utf-8")
         return create_exclusive(self.spark, f"{self.folder}/{kind}/{batch}.json", record)
 
     def commit(self, batch: int, rows: DataFrame) -> bool:
-        """Write the batch's own winners as a delta and commit it (once per batch)."""
-        return self._write("commits", batch, self.merge(rows))
+        """Write one arriving batch's own winners as a delta and commit it (once per batch)."""
+        path = f"{self.folder}/deltas/{batch}/{uuid.uuid4().hex}"
+        winners = self.merge(rows)
+        winners.write.parquet(path)
+        return self._record("commits", batch, path, winners.schema)
+
+    def commit_many(self, rows: DataFrame, batch_col: str, batches: list[int]) -> None:
+        """Commit several batches from one job: winners per (batch, key), written by batch.
+
+        The deltas are written once, partitioned by batch; the commit records then
+        follow in batch order, so a stop between them leaves a prefix committed.
+        """
+        run = f"{self.folder}/deltas/run-{uuid.uuid4().hex}"
+        winners = self.merge(rows, (batch_col,))
+        winners.write.partitionBy(batch_col).parquet(run)
+        schema = winners.drop(batch_col).schema
+        for b in batches:
+            self._record("commits", b, f"{run}/{batch_col}={b}", schema)
 
     def current(self) -> DataFrame | None:
         snapshots = self._records("snapshots")
         base_batch = max(snapshots) if snapshots else None
-        parts = [self.spark.read.parquet(snapshots[base_batch])] if snapshots else []
-        for b, path in sorted(self._records("commits").items()):
+        parts = [self._read(snapshots[base_batch])] if snapshots else []
+        for b, record in sorted(self._records("commits").items()):
             if base_batch is None or b > base_batch:
-                parts.append(self.spark.read.parquet(path))
+                parts.append(self._read(record))
         if not parts:
             return None
-        if len(parts) == 1:
+        if len(parts) == 1 and snapshots:
             return parts[0]
         combined = parts[0]
         for p in parts[1:]:
@@ -95,32 +131,29 @@ class UpsertTarget:
         """Fold the committed deltas into a new snapshot labelled with the last batch."""
         done = self.committed()
         if done and self.pending() > 0:
-            self._write("snapshots", done[-1], self.current())
+            path = f"{self.folder}/snapshots-data/{done[-1]}/{uuid.uuid4().hex}"
+            state = self.current()
+            state.write.parquet(path)
+            self._record("snapshots", done[-1], path, state.schema)
 
 
-def merge_batches(
-    extract: DataFrame, target: UpsertTarget, ingested_at: str = "ingested_at", compact_every: int = COMPACT_EVERY
-) -> DataFrame:
-    """Upsert ``extract`` into ``target`` batch by batch, resuming after the last commit.
+def merge_batches(extract: DataFrame, target: UpsertTarget, ingested_at: str = "ingested_at") -> DataFrame:
+    """Upsert ``extract`` into ``target`` in ingestion batches, resuming after the last commit.
 
-    The batch ids are few (one per ingestion span) and are the only values that
-    reach the driver. Returns the current state after the last batch, compacted.
+    The batches not yet committed are merged in one job (winners per batch and
+    key), committed in batch order and then compacted, so the extract is read
+    once however many batches it spans. Only the batch ids, a few values, reach
+    the driver. Returns the current state.
     """
     tagged = extract.withColumn("__batch", batch_of(ingested_at))
-    batches = [r[0] for r in tagged.select("__batch").distinct().orderBy("__batch").collect() if r[0] is not None]
+    batches = [r[0] for r in tagged.select("__batch").distinct().orderBy("__batch").collect()]
     done = set(target.committed())
-    for b in batches:
-        if b in done:
-            continue
-        target.commit(b, tagged.filter(F.col("__batch") == b).drop("__batch"))
-        if target.pending() >= compact_every:
-            target.compact()
+    todo = [b for b in batches if b not in done]
+    if todo:
+        target.commit_many(tagged.filter(F.col("__batch").isin(todo)), "__batch", todo)
     target.compact()
-    nulls = tagged.filter(F.col("__batch").isNull()).drop("__batch")
     current = target.current()
-    if current is None:
-        return target.merge(nulls)
-    return target.merge(current.unionByName(nulls))
+    return current if current is not None else target.merge(extract)
 
 
 def latest_orders(orders: DataFrame) -> DataFrame:
@@ -136,14 +169,16 @@ def latest_lines(lines: DataFrame) -> DataFrame:
 def order_upsert_merge(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Merge the order extract into a current-state orders table, batch by batch."""
     orders = bronze.bronze_orders(Sources(spark, root)["purchase_orders"])
-    target = UpsertTarget(spark, folder or new_run_folder(spark, "orders-current"), latest_orders)
+    target = UpsertTarget(spark, folder or new_run_folder(spark, "orders-current"), ["order_key"], "ingested_at")
     return merge_batches(orders, target)
 
 
 def line_upsert_merge(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Merge the line-item extract into a current-state line table, batch by batch."""
     lines = bronze.bronze_lineitem(Sources(spark, root)["order_lines"])
-    target = UpsertTarget(spark, folder or new_run_folder(spark, "lines-current"), latest_lines)
+    target = UpsertTarget(
+        spark, folder or new_run_folder(spark, "lines-current"), ["order_key", "linenumber"], "ingested_at", True
+    )
     return merge_batches(lines, target)
 
 
