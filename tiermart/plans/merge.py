@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from tiermart.model import bronze, gold
 from tiermart.operators.latest import latest_versions, latest_versions_matchable
 from tiermart.plans.model import Model
-from tiermart.sources.storage import create_exclusive, list_file_names, new_run_folder, read_text
+from tiermart.sources.storage import create_exclusive, list_file_names, list_folder_names, new_run_folder, read_text
 from tiermart.sources.tables import Sources
 
 # Ingestion batches: whole 365-day spans of epoch time, so batching does not depend on a time zone.
@@ -75,10 +75,6 @@ class UpsertTarget:
                 out[int(n[: -len(".json")])] = json.loads(read_text(self.spark, f"{self.folder}/{kind}/{n}"))
         return out
 
-    def _read(self, record: dict) -> DataFrame:
-        """A committed delta or snapshot, read with the schema its record carries."""
-        return self.spark.read.schema(StructType.fromJson(record["schema"])).parquet(record["path"])
-
     def committed(self) -> list[int]:
         return sorted(self._records("commits"))
 
@@ -93,34 +89,34 @@ class UpsertTarget:
         winners.write.parquet(path)
         return self._record("commits", batch, path, winners.schema)
 
-    def commit_many(self, rows: DataFrame, batch_col: str, batches: list[int]) -> None:
-        """Commit several batches from one job: winners per (batch, key), written by batch.
+    def commit_many(self, rows: DataFrame, batch_col: str) -> list[int]:
+        """Commit every batch in ``rows`` from one job: winners per (batch, key), written by batch.
 
-        The deltas are written once, partitioned by batch; the commit records then
-        follow in batch order, so a stop between them leaves a prefix committed.
+        The batch ids are read from the written partition folders, so the rows
+        are scanned once. The commit records follow in batch order, so a stop
+        between them leaves a committed prefix and a restart redoes the rest.
         """
         run = f"{self.folder}/deltas/run-{uuid.uuid4().hex}"
         winners = self.merge(rows, (batch_col,))
         winners.write.partitionBy(batch_col).parquet(run)
         schema = winners.drop(batch_col).schema
-        for b in batches:
-            self._record("commits", b, f"{run}/{batch_col}={b}", schema)
+        prefix = f"{batch_col}="
+        written = sorted(int(n[len(prefix):]) for n in list_folder_names(self.spark, run) if n.startswith(prefix))
+        for b in written:
+            self._record("commits", b, f"{run}/{prefix}{b}", schema)
+        return written
 
     def current(self) -> DataFrame | None:
+        """The snapshot and the deltas committed after it, read in one scan and merged."""
         snapshots = self._records("snapshots")
         base_batch = max(snapshots) if snapshots else None
-        parts = [self._read(snapshots[base_batch])] if snapshots else []
-        for b, record in sorted(self._records("commits").items()):
-            if base_batch is None or b > base_batch:
-                parts.append(self._read(record))
-        if not parts:
+        records = [snapshots[base_batch]] if snapshots else []
+        records += [r for b, r in sorted(self._records("commits").items()) if base_batch is None or b > base_batch]
+        if not records:
             return None
-        if len(parts) == 1 and snapshots:
-            return parts[0]
-        combined = parts[0]
-        for p in parts[1:]:
-            combined = combined.unionByName(p)
-        return self.merge(combined)
+        schema = StructType.fromJson(records[0]["schema"])
+        rows = self.spark.read.schema(schema).parquet(*[r["path"] for r in records])
+        return rows if len(records) == 1 and snapshots else self.merge(rows)
 
     def pending(self) -> int:
         snapshots = self._records("snapshots")
@@ -140,17 +136,14 @@ class UpsertTarget:
 def merge_batches(extract: DataFrame, target: UpsertTarget, ingested_at: str = "ingested_at") -> DataFrame:
     """Upsert ``extract`` into ``target`` in ingestion batches, resuming after the last commit.
 
-    The batches not yet committed are merged in one job (winners per batch and
-    key), committed in batch order and then compacted, so the extract is read
-    once however many batches it spans. Only the batch ids, a few values, reach
-    the driver. Returns the current state.
+    Batches not yet committed are merged in one job (winners per batch and key),
+    committed in batch order and then compacted, so the extract is read once
+    however many batches it spans. Returns the current state.
     """
     tagged = extract.withColumn("__batch", batch_of(ingested_at))
-    batches = [r[0] for r in tagged.select("__batch").distinct().orderBy("__batch").collect()]
-    done = set(target.committed())
-    todo = [b for b in batches if b not in done]
-    if todo:
-        target.commit_many(tagged.filter(F.col("__batch").isin(todo)), "__batch", todo)
+    done = target.committed()
+    pending = tagged.filter(~F.col("__batch").isin(done)) if done else tagged
+    target.commit_many(pending, "__batch")
     target.compact()
     current = target.current()
     return current if current is not None else target.merge(extract)
