@@ -39,3 +39,19 @@ def test_approximate_distinct_keys_within_five_percent(spark, sf001):
     exact = lines.filter(F.col("l_linenumber").isNotNull()).select("l_orderkey", "l_linenumber").distinct().count()
     assert abs(row["approx_distinct_keys"] - exact) <= 0.05 * exact
     assert row["row_count"] == lines.count()
+
+
+def test_approximate_report_within_five_percent_on_every_table(spark, sf001, odd):
+    from tiermart.plans.profiling import EXPECTED_KEYS, approx_grain_report
+
+    for root in (sf001, odd):
+        src = Sources(spark, root)
+        got = {r["table_name"]: r for r in approx_grain_report(spark, root).collect()}
+        for name, keys in EXPECTED_KEYS:
+            df = src[name]
+            complete = df
+            for k in keys:
+                complete = complete.filter(F.col(k).isNotNull())
+            exact = complete.select(*keys).distinct().count()
+            assert got[name]["row_count"] == df.count()
+            assert abs(got[name]["approx_distinct_keys"] - exact) <= 0.05 * max(exact, 1), name

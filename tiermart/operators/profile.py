@@ -35,8 +35,13 @@ def profile_grain(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def approx_grain(df: DataFrame, keys: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """Exact row count and HyperLogLog distinct count of non-null keys, in one pass, no shuffle of keys."""
+def approx_grain(df: DataFrame, keys: Sequence[str], rsd: float = 0.02) -> DataFrame:
+    """Exact row count and HyperLogLog distinct count of non-null keys, in one pass, no shuffle of keys.
+
+    At the default relative standard deviation of 2 percent, an error of 5
+    percent is two and a half standard deviations away; a tighter ``rsd`` costs
+    a larger sketch per task (4,096 registers at 2 percent, 16,384 at 1).
+    """
     keys = list(keys)
     key = F.col(keys[0]) if len(keys) == 1 else F.struct(*keys)
     return df.agg(
