@@ -242,10 +242,10 @@ def preview(mart: DataFrame, n: int = 10) -> DataFrame:
     return mart.orderBy(F.asc_nulls_first("customer_key"), F.asc_nulls_first("customer_name")).limit(n)
 
 
-# The notebook's form of the mart, straight from the raw extracts with inner
-# joins. Orders are aggregated per customer key before they meet the buyers, and
-# the figures of a key's buyer rows are then summed, which equals aggregating
-# every (order, buyer) pair as the notebook does, repeated buyer rows included.
+# The inner-join form of the mart, straight from the raw extracts. Orders are
+# aggregated per customer key before they meet the buyers, and the figures of a
+# key's buyer rows are then summed, which equals aggregating every (order, buyer)
+# pair, repeated buyer rows included.
 CUSTOMER_OUTREACH_SQL = """
 WITH item_counts AS (
     SELECT l_orderkey, COUNT(*) AS item_count

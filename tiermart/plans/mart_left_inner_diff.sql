@@ -1,4 +1,4 @@
--- Mart rows that differ between the left-joined mart and the inner-joined notebook form.
+-- Mart rows that differ between the left-joined mart and the inner-join form.
 WITH l AS (
     WITH counts AS (
         SELECT l_orderkey, COUNT(l_linenumber) AS num_lineitems FROM order_lines GROUP BY l_orderkey

@@ -1,4 +1,4 @@
--- The mart's notebook form: inner joins of orders, line counts (all rows) and buyers.
+-- The mart's inner-join form: inner joins of orders, line counts (all rows) and buyers.
 WITH item_counts AS (
     SELECT l_orderkey, COUNT(*) AS item_count FROM order_lines GROUP BY l_orderkey
 ),
