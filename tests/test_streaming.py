@@ -69,3 +69,20 @@ def test_replayed_micro_batch_changes_nothing(spark, odd, tmp_path):
     stream.apply(orders, 1)
     want = model(spark, odd).customer_outreach_metrics
     assert_same_rows([tuple(r) for r in stream.current().collect()], [tuple(r) for r in want.collect()])
+
+
+def test_late_lines_over_many_batches_with_compaction(spark, odd, tmp_path):
+    from tiermart.streaming.mart import line_events, order_events
+
+    src = Sources(spark, odd)
+    customers = bronze.bronze_customer(src["buyers"])
+    orders = order_events(bronze.bronze_orders(src["purchase_orders"]))
+    lines = line_events(bronze.bronze_lineitem(src["order_lines"]))
+    o1, o2 = orders.randomSplit([0.5, 0.5], seed=11)
+    l1, l2, l3 = lines.randomSplit([0.3, 0.3, 0.4], seed=12)
+    stream = MartStream(spark, str(tmp_path / "mart"), customers, compact_every=2)
+    for b, part in enumerate([o1, l1, o2, l2, l3]):
+        stream.apply(part, b)
+    assert stream._committed("snapshots", 99)
+    want = model(spark, odd).customer_outreach_metrics
+    assert_same_rows([tuple(r) for r in stream.current().collect()], [tuple(r) for r in want.collect()])

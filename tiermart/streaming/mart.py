@@ -1,16 +1,25 @@
 """Keep the outreach mart current while orders and line items arrive as streams.
 
 Both extracts are read as append-only streams and unioned into one event
-stream, so one query and one checkpoint cover both. Each micro-batch is reduced
-to mergeable per-order partials (order rows, price min/max/sum/count per
-(order, customer); line rows and numbered lines per order), merged into the
-previous state, and the mart is rebuilt from that state: a line that arrives
-before its order, or long after it, is counted once the order is there.
-
-Micro-batch ``b`` writes ``state/<b>`` and ``mart/<b>`` by overwriting exactly
-those folders, so a batch replayed after a restart rewrites the same result, and
-the checkpoint guarantees every batch runs to the end at least once: nothing is
-lost or double-counted. Readers take the mart of the greatest committed batch.
+stream, so one query and one checkpoint cover both. Each micro-batch ``b``:
+
+1. reduces its events to mergeable per-order partials (order rows and price
+   min/max/sum/count per (order, customer); line rows and numbered lines per
+   order) and writes them as the delta ``deltas/<b>``: work in proportion to
+   the batch;
+2. reads the earlier state of just the order keys it touches (the latest
+   snapshot plus later deltas, filtered to those keys) and works out how their
+   contribution to each customer changes: a line that arrives before its order,
+   or long after it, is counted once the order is there;
+3. applies that change to the per-customer figures of the previous batch,
+   writes them as ``customers/<b>`` and the mart as ``mart/<b>``: work in
+   proportion to the number of customers.
+
+Every few batches the deltas are folded into a snapshot, which bounds what step
+2 reads. Each batch overwrites exactly its own folders and reads only what
+earlier batches committed, so a batch replayed after a restart rewrites the same
+result, and the checkpoint makes every batch run to the end at least once:
+nothing is lost or double-counted. Readers take the mart of the greatest batch.
 """
 
 from __future__ import annotations
@@ -23,6 +32,10 @@ from tiermart.sources.storage import list_folder_names, new_run_folder, path_exi
 from tiermart.sources.tables import Sources
 from tiermart.streaming.sources import stream_table
 
+COMPACT_EVERY = 16
+PRICE = "decimal(15,2)"
+TOTAL = "decimal(38,2)"
+
 _PARTIALS = {
     "order_rows": F.sum,
     "value_min": F.min,
@@ -67,71 +80,169 @@ def line_events(lines: DataFrame) -> DataFrame:
 
 def merge_partials(events: DataFrame) -> DataFrame:
     """Per (kind, order_key, customer_key): merged partials (a partial aggregation)."""
-    return events.groupBy("kind", "order_key", "customer_key").agg(
+    merged = events.groupBy("kind", "order_key", "customer_key").agg(
         *[fn(c).alias(c) for c, fn in _PARTIALS.items()]
     )
+    return merged.select(
+        "kind",
+        "order_key",
+        "customer_key",
+        F.col("order_rows").cast("long").alias("order_rows"),
+        F.col("value_min").cast(PRICE).alias("value_min"),
+        F.col("value_max").cast(PRICE).alias("value_max"),
+        F.col("value_sum").cast(TOTAL).alias("value_sum"),
+        F.col("value_n").cast("long").alias("value_n"),
+        F.col("line_rows").cast("long").alias("line_rows"),
+        F.col("numbered_lines").cast("long").alias("numbered_lines"),
+    )
 
 
-def mart_from_state(state: DataFrame, customers: DataFrame) -> DataFrame:
-    """The mart from merged per-order state: equal to the batch mart over the same rows."""
+def item_contributions(state: DataFrame) -> DataFrame:
+    """Per customer: line counts and counted order rows of the orders in ``state`` that have lines."""
     orders = state.filter(F.col("kind") == "o")
     lines = state.filter(F.col("kind") == "l").select(
         F.col("order_key").alias("__lk"), F.col("line_rows").alias("__lr"), F.col("numbered_lines").alias("__nl")
     )
-    joined = orders.join(lines, orders["order_key"] == lines["__lk"], "left")
-    has_lines = F.coalesce(F.col("__lr"), F.lit(0)) > 0
-    per_key = joined.groupBy("customer_key").agg(
+    joined = orders.join(lines, orders["order_key"] == lines["__lk"], "inner").filter(F.col("__lr") > 0)
+    return joined.groupBy("customer_key").agg(
+        F.sum(F.col("order_rows") * F.col("__nl")).alias("items_sum"),
+        F.sum("order_rows").alias("items_n"),
+    )
+
+
+def customer_figures(state: DataFrame) -> DataFrame:
+    """Per customer, the mart's mergeable figures over a whole per-order state."""
+    values = state.filter(F.col("kind") == "o").groupBy("customer_key").agg(
         F.min("value_min").alias("min_order_value"),
         F.max("value_max").alias("max_order_value"),
-        F.sum("value_sum").alias("__value_sum"),
-        F.sum("value_n").alias("__value_n"),
-        F.sum(F.when(has_lines, F.col("order_rows") * F.col("__nl"))).alias("__items_sum"),
-        F.sum(F.when(has_lines, F.col("order_rows"))).alias("__items_n"),
+        F.sum("value_sum").alias("value_sum"),
+        F.sum("value_n").alias("value_n"),
     )
-    mart = gold.finish_mart(per_key, customers)
-    return mart.select(
+    items = item_contributions(state)
+    return _figures(values.join(items, values["customer_key"].eqNullSafe(items["customer_key"]), "left").select(
+        values["customer_key"], "min_order_value", "max_order_value", "value_sum", "value_n", "items_sum", "items_n"
+    ))
+
+
+def _figures(df: DataFrame) -> DataFrame:
+    return df.select(
         "customer_key",
-        "customer_name",
-        F.col("min_order_value").cast("decimal(15,2)").alias("min_order_value"),
-        F.col("max_order_value").cast("decimal(15,2)").alias("max_order_value"),
-        "avg_order_value",
-        "avg_num_items_per_order",
+        F.col("min_order_value").cast(PRICE).alias("min_order_value"),
+        F.col("max_order_value").cast(PRICE).alias("max_order_value"),
+        F.coalesce(F.col("value_sum").cast(TOTAL), F.lit(0).cast(TOTAL)).alias("value_sum"),
+        F.coalesce(F.col("value_n").cast("long"), F.lit(0).cast("long")).alias("value_n"),
+        F.coalesce(F.col("items_sum").cast("long"), F.lit(0).cast("long")).alias("items_sum"),
+        F.coalesce(F.col("items_n").cast("long"), F.lit(0).cast("long")).alias("items_n"),
     )
 
 
+def merge_figures(figures: DataFrame) -> DataFrame:
+    """Combine per-customer figures and figure changes (min of mins, sums of sums)."""
+    return _figures(
+        figures.groupBy("customer_key").agg(
+            F.min("min_order_value").alias("min_order_value"),
+            F.max("max_order_value").alias("max_order_value"),
+            F.sum("value_sum").alias("value_sum"),
+            F.sum("value_n").alias("value_n"),
+            F.sum("items_sum").alias("items_sum"),
+            F.sum("items_n").alias("items_n"),
+        )
+    )
+
+
+def mart_from_figures(figures: DataFrame, customers: DataFrame) -> DataFrame:
+    """The mart rows of per-customer figures: equal to the batch mart over the same rows."""
+    named = figures.select(
+        "customer_key",
+        "min_order_value",
+        "max_order_value",
+        F.col("value_sum").alias("__value_sum"),
+        F.col("value_n").alias("__value_n"),
+        F.col("items_sum").alias("__items_sum"),
+        F.col("items_n").alias("__items_n"),
+    )
+    return gold.finish_mart(named, customers)
+
+
+def mart_from_state(state: DataFrame, customers: DataFrame) -> DataFrame:
+    """The mart from a whole per-order state."""
+    return mart_from_figures(customer_figures(state), customers)
+
+
 class MartStream:
     """Folders and the micro-batch function of one running mart stream."""
 
-    def __init__(self, spark: SparkSession, folder: str, customers: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, customers: DataFrame, compact_every: int = COMPACT_EVERY):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.customers = customers
+        self.compact_every = compact_every
+
+    def _committed(self, sub: str, before: int) -> list[int]:
+        """Batches before ``before`` whose ``sub`` folder was completely written."""
+        names = list_folder_names(self.spark, f"{self.folder}/{sub}")
+        done = sorted(int(n) for n in names if n.isdigit() and int(n) < before)
+        return [b for b in done if path_exists(self.spark, f"{self.folder}/{sub}/{b}/_SUCCESS")]
 
-    def _latest_before(self, sub: str, batch_id: int) -> str | None:
-        """The newest completely written ``sub`` folder of a batch before ``batch_id``.
+    def _latest(self, sub: str, before: int) -> str | None:
+        done = self._committed(sub, before)
+        return f"{self.folder}/{sub}/{done[-1]}" if done else None
 
-        A folder counts once its write committed (it holds ``_SUCCESS``), so a
-        batch stopped halfway is never read; its replay rewrites it.
-        """
-        done = sorted(int(n) for n in list_folder_names(self.spark, f"{self.folder}/{sub}") if n.isdigit())
-        for b in reversed([b for b in done if b < batch_id]):
-            path = f"{self.folder}/{sub}/{b}"
-            if path_exists(self.spark, f"{path}/_SUCCESS"):
-                return path
-        return None
+    def state_before(self, batch_id: int) -> DataFrame | None:
+        """Merged per-order state of the batches before ``batch_id`` (snapshot plus later deltas)."""
+        snaps = self._committed("snapshots", batch_id)
+        base = snaps[-1] if snaps else -1
+        paths = [f"{self.folder}/snapshots/{base}"] if snaps else []
+        paths += [f"{self.folder}/deltas/{b}" for b in self._committed("deltas", batch_id) if b > base]
+        if not paths:
+            return None
+        return self.spark.read.parquet(*paths)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        partial = merge_partials(batch)
-        previous = self._latest_before("state", batch_id)
-        combined = partial if previous is None else spark.read.parquet(previous).unionByName(partial)
-        state_path = f"{self.folder}/state/{batch_id}"
-        merge_partials(combined).write.mode("overwrite").parquet(state_path)
-        state = spark.read.parquet(state_path)
-        mart_from_state(state, self.customers).write.mode("overwrite").parquet(f"{self.folder}/mart/{batch_id}")
+        delta_path = f"{self.folder}/deltas/{batch_id}"
+        merge_partials(batch).write.mode("overwrite").parquet(delta_path)
+        delta = spark.read.parquet(delta_path)
+        prior = self.state_before(batch_id)
+        keys = delta.select(F.col("order_key").alias("__k")).distinct()
+        touched = delta if prior is None else prior.join(keys, prior["order_key"].eqNullSafe(keys["__k"]), "left_semi")
+        old = None if prior is None else merge_partials(touched)
+        new = merge_partials(delta if old is None else old.unionByName(delta))
+        values = delta.filter(F.col("kind") == "o").groupBy("customer_key").agg(
+            F.min("value_min").alias("min_order_value"),
+            F.max("value_max").alias("max_order_value"),
+            F.sum("value_sum").alias("value_sum"),
+            F.sum("value_n").alias("value_n"),
+        )
+        change = [
+            _figures(values.select("*", F.lit(None).alias("items_sum"), F.lit(None).alias("items_n"))),
+            _figures(item_contributions(new).select(
+                "customer_key", F.lit(None).alias("min_order_value"), F.lit(None).alias("max_order_value"),
+                F.lit(None).alias("value_sum"), F.lit(None).alias("value_n"), "items_sum", "items_n",
+            )),
+        ]
+        if old is not None:
+            change.append(_figures(item_contributions(old).select(
+                "customer_key", F.lit(None).alias("min_order_value"), F.lit(None).alias("max_order_value"),
+                F.lit(None).alias("value_sum"), F.lit(None).alias("value_n"),
+                (-F.col("items_sum")).alias("items_sum"), (-F.col("items_n")).alias("items_n"),
+            )))
+        previous = self._latest("customers", batch_id)
+        if previous is not None:
+            change.append(spark.read.parquet(previous))
+        combined = change[0]
+        for c in change[1:]:
+            combined = combined.unionByName(c)
+        figures_path = f"{self.folder}/customers/{batch_id}"
+        merge_figures(combined).write.mode("overwrite").parquet(figures_path)
+        figures = spark.read.parquet(figures_path)
+        mart_from_figures(figures, self.customers).write.mode("overwrite").parquet(f"{self.folder}/mart/{batch_id}")
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            state = self.state_before(batch_id + 1)
+            merge_partials(state).write.mode("overwrite").parquet(f"{self.folder}/snapshots/{batch_id}")
 
     def current(self) -> DataFrame | None:
-        latest = self._latest_before("mart", 1 << 62)
+        latest = self._latest("mart", 1 << 62)
         return None if latest is None else self.spark.read.parquet(latest)
 
 
