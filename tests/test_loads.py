@@ -38,3 +38,14 @@ def test_silver_counts_equal_source_rows(spark, odd, tmp_path):
     assert counts == {
         "dim_customer": raw["buyers"], "fct_orders": raw["purchase_orders"], "fct_lineitem": raw["order_lines"],
     }
+
+
+def test_reloading_replaces_the_current_version(spark, odd, tmp_path):
+    from tiermart.sources.versions import read_table
+
+    land_bronze(spark, odd, str(tmp_path))
+    first = read_table(spark, str(tmp_path / "bronze" / "buyers")).count()
+    land_bronze(spark, odd, str(tmp_path))
+    assert read_table(spark, str(tmp_path / "bronze" / "buyers")).count() == first
+    versions = list((tmp_path / "bronze" / "buyers" / "versions").iterdir())
+    assert len(versions) == 2

@@ -1,8 +1,9 @@
 """Landing jobs: write the bronze, silver and gold tables and report what was written.
 
 Every source's schema is checked before the first write, so a mismatch fails the
-job with nothing written. Tables are written as Parquet folders, replacing the
-previous copy; row counts are taken from the written files, read back.
+job with nothing written. Each table is written as a new version that replaces
+the previous one as the table's current version (the older files stay until the
+owner removes them); row counts are taken from the written files, read back.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from tiermart.model import bronze
 from tiermart.plans.model import Model
 from tiermart.sources.storage import new_run_folder
 from tiermart.sources.tables import Sources
+from tiermart.sources.versions import replace_table
 
 BRONZE_SOURCES = [
     "region_ref",
@@ -39,8 +41,8 @@ WRITTEN = StructType([StructField("table_name", StringType(), False), StructFiel
 
 
 def _write(df: DataFrame, path: str) -> int:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    folder = replace_table(df, path)
+    return df.sparkSession.read.parquet(folder).count()
 
 
 def land_bronze(spark: SparkSession, root: str, target: str) -> DataFrame:

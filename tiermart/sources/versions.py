@@ -10,6 +10,7 @@ only an unreferenced folder, and a reader never sees a half-written version.
 from __future__ import annotations
 
 import json
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,3 +55,40 @@ class VersionedTable:
         if current is None:
             return self.spark.createDataFrame([], schema)
         return self.read_version(current[1])
+
+
+def _version_id() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
+def replace_table(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the new current version of the table at ``path``; nothing is deleted.
+
+    The rows go to a fresh folder ``<path>/versions/<id>``; a pointer file created
+    exclusively under ``<path>/current`` then makes it the table's current version.
+    Version ids sort by time, so the greatest pointer names the current version.
+    """
+    spark = df.sparkSession
+    vid = _version_id()
+    folder = f"{path.rstrip('/')}/versions/{vid}"
+    df.write.mode("errorifexists").parquet(folder)
+    record = json.dumps({"path": folder}).encode("utf-8")
+    if not create_exclusive(spark, f"{path.rstrip('/')}/current/{vid}.json", record):
+        raise RuntimeError(f"version {vid} of {path} was published twice")
+    return folder
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the current version of a table written by ``replace_table``."""
+    names = [n for n in list_file_names(spark, f"{path.rstrip('/')}/current") if n.endswith(".json")]
+    if not names:
+        return None
+    return json.loads(read_text(spark, f"{path.rstrip('/')}/current/{max(names)}"))["path"]
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table written by ``replace_table``."""
+    folder = current_version(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no version of {path} has been written")
+    return spark.read.parquet(folder)

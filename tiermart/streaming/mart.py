@@ -16,19 +16,23 @@ stream, so one query and one checkpoint cover both. Each micro-batch ``b``:
    proportion to the number of customers.
 
 Every few batches the deltas are folded into a snapshot, which bounds what step
-2 reads. Each batch overwrites exactly its own folders and reads only what
-earlier batches committed, so a batch replayed after a restart rewrites the same
-result, and the checkpoint makes every batch run to the end at least once:
-nothing is lost or double-counted. Readers take the mart of the greatest batch.
+2 reads. Each output is committed once by an exclusive record and each batch
+reads only what earlier batches committed, so a batch replayed after a restart
+reuses or recomputes the same result, and the checkpoint makes every batch run
+to the end at least once: nothing is lost or double-counted. Readers take the
+mart of the greatest committed batch.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermart.model import bronze, gold
-from tiermart.sources.storage import list_folder_names, new_run_folder, path_exists
+from tiermart.sources.storage import create_exclusive, list_file_names, new_run_folder, read_text
 from tiermart.sources.tables import Sources
 from tiermart.streaming.sources import stream_table
 
@@ -170,7 +174,13 @@ def mart_from_state(state: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 class MartStream:
-    """Folders and the micro-batch function of one running mart stream."""
+    """Folders and the micro-batch function of one running mart stream.
+
+    Every output of batch ``b`` (its delta, its customer figures, its mart and
+    sometimes a snapshot) is written to a fresh folder and committed by a record
+    ``<kind>/<b>.json`` created exclusively. A replayed batch finds the records
+    of what it already committed and reuses them, so nothing is overwritten.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame, compact_every: int = COMPACT_EVERY):
         self.spark = spark
@@ -178,31 +188,38 @@ class MartStream:
         self.customers = customers
         self.compact_every = compact_every
 
-    def _committed(self, sub: str, before: int) -> list[int]:
-        """Batches before ``before`` whose ``sub`` folder was completely written."""
-        names = list_folder_names(self.spark, f"{self.folder}/{sub}")
-        done = sorted(int(n) for n in names if n.isdigit() and int(n) < before)
-        return [b for b in done if path_exists(self.spark, f"{self.folder}/{sub}/{b}/_SUCCESS")]
-
-    def _latest(self, sub: str, before: int) -> str | None:
-        done = self._committed(sub, before)
-        return f"{self.folder}/{sub}/{done[-1]}" if done else None
+    def _committed(self, kind: str, before: int) -> list[int]:
+        names = list_file_names(self.spark, f"{self.folder}/{kind}")
+        stems = [n[: -len(".json")] for n in names if n.endswith(".json")]
+        return sorted(int(x) for x in stems if x.isdigit() and int(x) < before)
+
+    def _path(self, kind: str, batch_id: int) -> str:
+        return json.loads(read_text(self.spark, f"{self.folder}/{kind}/{batch_id}.json"))["path"]
+
+    def _write_once(self, kind: str, batch_id: int, df: DataFrame) -> str:
+        """The committed folder of ``kind`` for this batch, writing ``df`` if there is none yet."""
+        if batch_id in self._committed(kind, batch_id + 1):
+            return self._path(kind, batch_id)
+        path = f"{self.folder}/{kind}-data/{batch_id}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        record = json.dumps({"path": path}).encode("utf-8")
+        if create_exclusive(self.spark, f"{self.folder}/{kind}/{batch_id}.json", record):
+            return path
+        return self._path(kind, batch_id)
 
     def state_before(self, batch_id: int) -> DataFrame | None:
         """Merged per-order state of the batches before ``batch_id`` (snapshot plus later deltas)."""
         snaps = self._committed("snapshots", batch_id)
         base = snaps[-1] if snaps else -1
-        paths = [f"{self.folder}/snapshots/{base}"] if snaps else []
-        paths += [f"{self.folder}/deltas/{b}" for b in self._committed("deltas", batch_id) if b > base]
+        paths = [self._path("snapshots", base)] if snaps else []
+        paths += [self._path("deltas", b) for b in self._committed("deltas", batch_id) if b > base]
         if not paths:
             return None
         return self.spark.read.parquet(*paths)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        delta_path = f"{self.folder}/deltas/{batch_id}"
-        merge_partials(batch).write.mode("overwrite").parquet(delta_path)
-        delta = spark.read.parquet(delta_path)
+        delta = spark.read.parquet(self._write_once("deltas", batch_id, merge_partials(batch)))
         prior = self.state_before(batch_id)
         keys = delta.select(F.col("order_key").alias("__k")).distinct()
         touched = delta if prior is None else prior.join(keys, prior["order_key"].eqNullSafe(keys["__k"]), "left_semi")
@@ -214,36 +231,35 @@ class MartStream:
             F.sum("value_sum").alias("value_sum"),
             F.sum("value_n").alias("value_n"),
         )
+        no_values = [
+            F.lit(None).alias("min_order_value"),
+            F.lit(None).alias("max_order_value"),
+            F.lit(None).alias("value_sum"),
+            F.lit(None).alias("value_n"),
+        ]
         change = [
             _figures(values.select("*", F.lit(None).alias("items_sum"), F.lit(None).alias("items_n"))),
-            _figures(item_contributions(new).select(
-                "customer_key", F.lit(None).alias("min_order_value"), F.lit(None).alias("max_order_value"),
-                F.lit(None).alias("value_sum"), F.lit(None).alias("value_n"), "items_sum", "items_n",
-            )),
+            _figures(item_contributions(new).select("customer_key", *no_values, "items_sum", "items_n")),
         ]
         if old is not None:
-            change.append(_figures(item_contributions(old).select(
-                "customer_key", F.lit(None).alias("min_order_value"), F.lit(None).alias("max_order_value"),
-                F.lit(None).alias("value_sum"), F.lit(None).alias("value_n"),
-                (-F.col("items_sum")).alias("items_sum"), (-F.col("items_n")).alias("items_n"),
-            )))
-        previous = self._latest("customers", batch_id)
-        if previous is not None:
-            change.append(spark.read.parquet(previous))
+            removed = item_contributions(old).select(
+                "customer_key", *no_values, (-F.col("items_sum")).alias("items_sum"), (-F.col("items_n")).alias("items_n")
+            )
+            change.append(_figures(removed))
+        previous = self._committed("customers", batch_id)
+        if previous:
+            change.append(spark.read.parquet(self._path("customers", previous[-1])))
         combined = change[0]
         for c in change[1:]:
             combined = combined.unionByName(c)
-        figures_path = f"{self.folder}/customers/{batch_id}"
-        merge_figures(combined).write.mode("overwrite").parquet(figures_path)
-        figures = spark.read.parquet(figures_path)
-        mart_from_figures(figures, self.customers).write.mode("overwrite").parquet(f"{self.folder}/mart/{batch_id}")
+        figures = spark.read.parquet(self._write_once("customers", batch_id, merge_figures(combined)))
+        self._write_once("mart", batch_id, mart_from_figures(figures, self.customers))
         if batch_id > 0 and batch_id % self.compact_every == 0:
-            state = self.state_before(batch_id + 1)
-            merge_partials(state).write.mode("overwrite").parquet(f"{self.folder}/snapshots/{batch_id}")
+            self._write_once("snapshots", batch_id, merge_partials(self.state_before(batch_id + 1)))
 
     def current(self) -> DataFrame | None:
-        latest = self._latest("mart", 1 << 62)
-        return None if latest is None else self.spark.read.parquet(latest)
+        done = self._committed("mart", 1 << 62)
+        return None if not done else self.spark.read.parquet(self._path("mart", done[-1]))
 
 
 def start_mart_stream(spark: SparkSession, root: str, folder: str, files_per_trigger: int | None = None):
