@@ -56,6 +56,7 @@ def test_variance_passes_without_a_baseline(spark):
 
 def test_variance_boundary_and_truncation(spark):
     mart = _mart(spark, [19.9, 20.9])  # truncated total 39, items total 2
+    # A made-up earlier run whose order value arrives as quoted text.
     history = spark.createDataFrame(
         [("2026-01-01-00-00", '{"sum_avg_order_value": "41.99", "sum_avg_num_items_per_order": 2}')], RUN_HISTORY
     )
