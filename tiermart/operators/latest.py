@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _WIN = "__winner"
+_ROW = "__unmatched_row"
 
 
 def latest_versions(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -33,11 +34,12 @@ def latest_versions_matchable(df: DataFrame, keys: Sequence[str], version: str)
     """``latest_versions`` for rows whose key has no null part; other rows are kept once each.
 
     A row with a null key part cannot be matched to an earlier version, so it
-    stays as it is, exact copies collapsing to one row.
+    stays as it is, exact copies collapsing to one row. Such rows are grouped by
+    their whole content in the same aggregation, so the input is read once.
     """
     complete = F.lit(True)
     for k in keys:
         complete = complete & F.col(k).isNotNull()
-    matched = latest_versions(df.filter(complete), keys, version)
-    unmatched = df.filter(~complete).distinct()
-    return matched.unionByName(unmatched)
+    whole_row = F.when(~complete, F.struct(*[F.col(c) for c in df.columns]))
+    tagged = df.withColumn(_ROW, whole_row)
+    return latest_versions(tagged, [*keys, _ROW], version).drop(_ROW)
