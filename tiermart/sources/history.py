@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tiermart.functions.records import RUN_ID_PATTERN, decode_metrics
 from tiermart.sources.schemas import RUN_HISTORY
 from tiermart.sources.storage import create_exclusive, path_exists
-from tiermart.sources.tables import check_schema
+from tiermart.sources.tables import read_checked
 
 
 class DuplicateRunError(ValueError):
@@ -49,9 +49,7 @@ class RunHistory:
         """Every recorded row, seeds first, in no guaranteed order."""
         frames = []
         for seed in self.seeds:
-            df = self.spark.read.parquet(seed)
-            check_schema(df.schema, RUN_HISTORY, seed)
-            frames.append(df)
+            frames.append(read_checked(self.spark, seed, RUN_HISTORY))
         if path_exists(self.spark, self.commits):
             frames.append(
                 self.spark.read.schema(RUN_HISTORY).json(self.commits).filter(F.col("run_id").isNotNull())

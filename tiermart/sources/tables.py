@@ -59,13 +59,21 @@ def scan_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     otherwise the table is read with the declared schema, which skips inference.
     """
     declared = schema if schema is not None else SOURCE_SCHEMAS[name]
-    path = table_path(root, name)
+    return read_checked(spark, table_path(root, name), declared, name)
+
+
+def read_checked(spark: SparkSession, path: str, declared: StructType, name: str | None = None) -> DataFrame:
+    """The Parquet table at ``path``, whose stored schema must equal ``declared``.
+
+    The check reads the stored schema the first time and whenever the table
+    changes on storage; otherwise the declared schema is used directly.
+    """
     key = (path, declared.json())
     stamp = _stamp(spark, path)
     if _CHECKED.get(key) == stamp:
         return spark.read.schema(declared).parquet(path)
     df = spark.read.parquet(path)
-    check_schema(df.schema, declared, name)
+    check_schema(df.schema, declared, name or path)
     _CHECKED[key] = stamp
     return df
 
