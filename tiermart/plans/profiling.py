@@ -118,40 +118,63 @@ def null_report_all(spark: SparkSession, root: str) -> DataFrame:
     return _union([null_counts(src[name], name) for name in SOURCE_SCHEMAS])
 
 
+def _key_counts(df: DataFrame, key: str, name: str) -> DataFrame:
+    return df.groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias(name))
+
+
 def orphan_key_report(spark: SparkSession, root: str) -> DataFrame:
-    """Rows, as stored, behind each referential gap that changes the mart."""
+    """Rows, as stored, behind each referential gap that changes the mart.
+
+    Each side is reduced to row counts per key (partial aggregation, so a hot or
+    null key is collapsed before the shuffle); two full outer joins of those
+    counts then give all six figures, instead of shuffling every row of the
+    largest table through an anti join.
+    """
     src = Sources(spark, root)
     orders, lines, buyers, nations = src["purchase_orders"], src["order_lines"], src["buyers"], src["nation_ref"]
-    order_keys = orders.select(F.col("o_orderkey").alias("k")).filter(F.col("k").isNotNull()).distinct()
-    line_keys = lines.select(F.col("l_orderkey").alias("k")).filter(F.col("k").isNotNull()).distinct()
-    cust_keys = buyers.select(F.col("c_custkey").alias("k")).filter(F.col("k").isNotNull()).distinct()
-    ordering_cust = orders.select(F.col("o_custkey").alias("k")).filter(F.col("k").isNotNull()).distinct()
+    by_order = _key_counts(orders, "o_orderkey", "o").join(_key_counts(lines, "l_orderkey", "l"), "k", "full_outer")
+    by_customer = _key_counts(orders, "o_custkey", "o").join(
+        _key_counts(buyers, "c_custkey", "c"), "k", "full_outer"
+    )
+    known = F.col("k").isNotNull()
+    order_gaps = by_order.agg(
+        F.sum(F.when(known & F.col("l").isNull(), F.col("o"))).alias("orders_without_lines"),
+        F.sum(F.when(known & F.col("o").isNull(), F.col("l"))).alias("lines_without_order"),
+        F.sum(F.when(~known, F.col("l"))).alias("lines_null_order"),
+        F.sum(F.when(~known, F.col("o"))).alias("orders_null_key"),
+    )
+    customer_gaps = by_customer.agg(
+        F.sum(F.when(~known, F.col("o"))).alias("orders_null_customer"),
+        F.sum(F.when(known & F.col("c").isNull(), F.col("o"))).alias("orders_unknown_customer"),
+        F.sum(F.when(known & F.col("o").isNull(), F.col("c"))).alias("customers_without_orders_known"),
+        F.sum(F.when(~known, F.col("c"))).alias("customers_null_key"),
+    )
     nation_keys = nations.select(F.col("n_nationkey").alias("k")).filter(F.col("k").isNotNull()).distinct()
+    no_nation = buyers.join(nation_keys, buyers["c_nationkey"] == nation_keys["k"], "left_anti").agg(
+        F.count(F.lit(1)).alias("n")
+    )
 
-    def count(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
-            F.lit(name).alias("issue"), "row_count"
-        )
-
-    known_cust = orders.filter(F.col("o_custkey").isNotNull())
-    parts = [
-        count("orders_null_customer", orders.filter(F.col("o_custkey").isNull())),
-        count(
-            "orders_unknown_customer",
-            known_cust.join(cust_keys, known_cust["o_custkey"] == cust_keys["k"], "left_anti"),
-        ),
-        count("orders_without_lines", orders.join(line_keys, orders["o_orderkey"] == line_keys["k"], "left_anti")),
-        count("lines_without_order", lines.join(order_keys, lines["l_orderkey"] == order_keys["k"], "left_anti")),
-        count(
-            "customers_without_orders",
-            buyers.join(ordering_cust, buyers["c_custkey"] == ordering_cust["k"], "left_anti"),
-        ),
-        count(
-            "customers_without_nation",
-            buyers.join(nation_keys, buyers["c_nationkey"] == nation_keys["k"], "left_anti"),
-        ),
-    ]
-    return _union(parts)
+    def row(issue: str, value: DataFrame) -> DataFrame:
+        count = F.coalesce(F.col(value.columns[0]), F.lit(0)).cast("long")
+        return value.select(F.lit(issue).alias("issue"), count.alias("row_count"))
+
+    return _union(
+        [
+            row("orders_null_customer", customer_gaps.select("orders_null_customer")),
+            row("orders_unknown_customer", customer_gaps.select("orders_unknown_customer")),
+            # A null order key matches no line, and a null line key no order.
+            row("orders_without_lines", order_gaps.select(
+                (F.coalesce(F.col("orders_without_lines"), F.lit(0)) + F.coalesce(F.col("orders_null_key"), F.lit(0))).alias("v")
+            )),
+            row("lines_without_order", order_gaps.select(
+                (F.coalesce(F.col("lines_without_order"), F.lit(0)) + F.coalesce(F.col("lines_null_order"), F.lit(0))).alias("v")
+            )),
+            row("customers_without_orders", customer_gaps.select(
+                (F.coalesce(F.col("customers_without_orders_known"), F.lit(0)) + F.coalesce(F.col("customers_null_key"), F.lit(0))).alias("v")
+            )),
+            row("customers_without_nation", no_nation),
+        ]
+    )
 
 
 def late_arrivals(orders: DataFrame, late_hours: float = 48.0) -> DataFrame:
