@@ -124,34 +124,42 @@ def rename_order_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze customers: buyers with the ``c_`` prefix removed and ``custkey`` as ``customer_key``."""
     return model(spark, root).bronze_customer
 
 
 def bronze_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze orders: purchase orders with standard names, ``order_key`` and ``customer_key``."""
     return model(spark, root).bronze_orders
 
 
 def bronze_lineitem(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze line items: order lines with standard names and ``order_key``."""
     return model(spark, root).bronze_lineitem
 
 
 def bronze_nation(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze nations: the nation reference table with standard names."""
     return model(spark, root).bronze_nation
 
 
 def bronze_region(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze regions: the region reference table with standard names."""
     return model(spark, root).bronze_region
 
 
 def bronze_supplier(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze suppliers: providers with standard names."""
     return model(spark, root).bronze_supplier
 
 
 def bronze_part(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze products: the product catalogue with standard names."""
     return model(spark, root).bronze_part
 
 
 def bronze_partsupp(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze product-supplier rows with standard names."""
     return model(spark, root).bronze_partsupp
 
 
@@ -162,34 +170,42 @@ def customer_nation_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
+    """The customer dimension: customers with nation and region names and comments."""
     return model(spark, root).dim_customer
 
 
 def fct_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The order fact: every order row as delivered."""
     return model(spark, root).fct_orders
 
 
 def fct_lineitem(spark: SparkSession, root: str) -> DataFrame:
+    """The line-item fact: every line row as delivered."""
     return model(spark, root).fct_lineitem
 
 
 def wide_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Every order row with its customer's dimension columns."""
     return model(spark, root).wide_orders
 
 
 def wide_lineitem(spark: SparkSession, root: str) -> DataFrame:
+    """The line-item one-big-table (the fact as it is)."""
     return model(spark, root).wide_lineitem
 
 
 def wide_lineitem_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Line items with product, supplier and product-supplier attributes."""
     return model(spark, root).wide_lineitem_enriched
 
 
 def order_lineitem_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per order key, the lines that carry a line number."""
     return model(spark, root).order_lineitem_metrics
 
 
 def orders_with_item_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Wide orders with each order's line count (null when it has no lines)."""
     return model(spark, root).orders_with_item_counts
 
 
@@ -205,6 +221,7 @@ def customer_outreach_sql(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The first ``n`` mart rows by customer key, then name."""
     return gold.preview(model(spark, root).customer_outreach_metrics, n)
 
 
