@@ -43,3 +43,19 @@ def test_no_python_or_cartesian_operators(spark, sf001):
 def test_cutoff_filter_reaches_the_scan(spark, sf001):
     text = _formatted(metrics_as_of_cutoffs(spark, sf001))
     assert "PushedFilters: [IsNotNull(o_orderdate)" in text
+
+
+def test_mart_shuffles_four_times_without_broadcasts(spark, sf001):
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    # The plan a large input gets: every join a shuffle join.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(queries.customer_outreach_metrics(spark, sf001))
+        exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+        keys = sorted(line.split("hashpartitioning(")[1].split("#")[0] for line in exchanges)
+        # Order lines and orders on the order key; customer figures and buyer names on the customer key.
+        assert keys == ["__ck", "customer_key", "order_key", "order_key"]
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
