@@ -59,3 +59,18 @@ def test_mart_shuffles_four_times_without_broadcasts(spark, sf001):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_one_pass_reports_scan_the_line_items_once(spark, sf001):
+    from tiermart.plans.profiling import mart_left_inner_diff, orphan_key_report
+
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for df in (mart_left_inner_diff(spark, sf001), orphan_key_report(spark, sf001)):
+            scans = [line for line in _plan(df).splitlines() if "FileScan" in line and "order_lines.parquet" in line]
+            assert len(scans) == 1
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
