@@ -16,18 +16,28 @@ from tiermart.streaming.sources import stream_table
 
 
 def stream_to_bronze(
-    spark: SparkSession, root: str, source: str, target: str, checkpoint: str, files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    source: str,
+    target: str,
+    checkpoint: str,
+    files_per_trigger: int | None = None,
+    processing_time: str | None = None,
 ):
-    """Start the stream of ``source`` into the bronze table at ``target``; returns the query."""
+    """Start the stream of ``source`` into the bronze table at ``target``; returns the query.
+
+    By default the query processes what is there and stops (``availableNow``);
+    with ``processing_time`` (for example ``"1 minute"``) it keeps running.
+    """
     rows = bronze.to_bronze(stream_table(spark, root, source, files_per_trigger), source)
-    return (
+    writer = (
         rows.writeStream.format("parquet")
         .option("path", target)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
     )
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def _run(spark: SparkSession, root: str, source: str, folder: str | None) -> DataFrame:

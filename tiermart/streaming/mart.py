@@ -262,21 +262,27 @@ class MartStream:
         return None if not done else self.spark.read.parquet(self._path("mart", done[-1]))
 
 
-def start_mart_stream(spark: SparkSession, root: str, folder: str, files_per_trigger: int | None = None):
-    """Start the mart stream over the extracts under ``root``; returns (query, stream)."""
+def start_mart_stream(
+    spark: SparkSession,
+    root: str,
+    folder: str,
+    files_per_trigger: int | None = None,
+    processing_time: str | None = None,
+):
+    """Start the mart stream over the extracts under ``root``; returns (query, stream).
+
+    By default the query processes what is there and stops (``availableNow``);
+    with ``processing_time`` (for example ``"5 minutes"``) it keeps running.
+    """
     src = Sources(spark, root)
     customers = bronze.bronze_customer(src["buyers"])
     orders = bronze.bronze_orders(stream_table(spark, root, "purchase_orders", files_per_trigger))
     lines = bronze.bronze_lineitem(stream_table(spark, root, "order_lines", files_per_trigger))
     events = order_events(orders).unionByName(line_events(lines))
     stream = MartStream(spark, folder, customers)
-    query = (
-        events.writeStream.foreachBatch(stream.apply)
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    return query, stream
+    writer = events.writeStream.foreachBatch(stream.apply).option("checkpointLocation", f"{folder}/checkpoint")
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start(), stream
 
 
 def outreach_mart_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
