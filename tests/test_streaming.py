@@ -86,3 +86,13 @@ def test_late_lines_over_many_batches_with_compaction(spark, odd, tmp_path):
     assert stream._committed("snapshots", 99)
     want = model(spark, odd).customer_outreach_metrics
     assert_same_rows([tuple(r) for r in stream.current().collect()], [tuple(r) for r in want.collect()])
+
+
+def test_continuous_trigger_reaches_the_batch_mart(spark, odd, tmp_path):
+    query, stream = start_mart_stream(spark, odd, str(tmp_path / "mart"), processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    want = model(spark, odd).customer_outreach_metrics
+    assert_same_rows([tuple(r) for r in stream.current().collect()], [tuple(r) for r in want.collect()])
