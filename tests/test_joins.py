@@ -98,3 +98,13 @@ def test_hot_rows_spread_over_several_tasks(spark):
 def test_small_inputs_are_not_sampled(spark, sf001):
     df = spark.read.parquet(f"{sf001}/purchase_orders.parquet")
     assert find_hot_keys(df, ["o_custkey"]) == []
+
+
+def test_hot_keys_are_found_once_per_plan(spark):
+    from tiermart.operators import skew
+
+    left, _ = _hot_case(spark)
+    first = find_hot_keys(left, ["k"], partitions=4, fraction=1.0, min_sample_rows=1, min_input_bytes=0)
+    known = len(skew._FOUND)
+    again = find_hot_keys(left, ["k"], partitions=4, fraction=1.0, min_sample_rows=1, min_input_bytes=0)
+    assert again == first and len(skew._FOUND) == known

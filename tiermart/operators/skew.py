@@ -73,6 +73,20 @@ def find_hot_keys(
     if min_input_bytes > 0 and not input_reaches(df, min_input_bytes):
         return []
     parts = partitions or _shuffle_partitions(df)
+    memo = (df.semanticHash(), tuple(df.inputFiles()), tuple(keys), parts, fraction, min_sample_rows, seed)
+    if memo not in _FOUND:
+        _FOUND[memo] = _sample_hot_keys(df, keys, parts, fraction, min_sample_rows, seed)
+    return list(_FOUND[memo])
+
+
+# Hot keys already found, by query plan, input files and parameters. Any list of
+# hot keys gives the same join result, so a stale entry can only cost balance.
+_FOUND: dict[tuple, HotKeys] = {}
+
+
+def _sample_hot_keys(
+    df: DataFrame, keys: Sequence[str], parts: int, fraction: float, min_sample_rows: int, seed: int
+) -> HotKeys:
     sample = df.select(*keys).sample(withReplacement=False, fraction=fraction, seed=seed)
     counts = sample.groupBy(*keys).count().persist()
     try:
