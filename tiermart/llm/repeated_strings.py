@@ -6,10 +6,10 @@ corpus. Positions are ranked by the strings that start there, at growing lengths
 1. Inside a task, a name for each position's string of 1, 2, 4 ... 128 bytes is made from
    the pair of names at the position and half that length later. Equal strings get equal
    names everywhere, so these rounds need no exchange.
-2. Spark sorts positions by their 32-byte names. Sending every position would move many
-   times the input, so each window of `LENGTH` bytes is represented by the least 32-byte
+2. Spark sorts positions by their 64-byte names. Sending every position would move many
+   times the input, so each window of `LENGTH` bytes is represented by the least 64-byte
    name inside it. Equal windows have the same representative at the same place, and
-   neighbouring windows mostly share one: about one position in 85 is sent, with the run
+   neighbouring windows mostly share one: about one position in 69 is sent, with the run
    of windows that it stands for. A representative that is unique ends here.
 3. The rest is ranked by the pair of names that spans the whole run. A run that occurs
    twice is repeated throughout.
@@ -35,7 +35,7 @@ from tiermart.llm.text import BASE, BYTE_VALUES, mix, slices, text_bytes
 #: Bytes that a repeated string has at least.
 LENGTH = 200
 #: Length of the names that represent a window.
-SHORT = 32
+SHORT = 64
 #: A longer text is searched in pieces that overlap by LENGTH - 1 bytes.
 PIECE = 1 << 21
 RUNS = "text_key long, start int, windows int, short long, whole long"
@@ -142,9 +142,10 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     Equal texts have one key; their rows count one by one. The same run may come twice.
     """
     runs = checkpointed(texts.where(F.octet_length("text") >= LENGTH).mapInArrow(_runs, RUNS))
-    counted = runs.groupBy("short", "whole").agg(F.count("*").alias("held"), F.min(F.struct("text_key", "start", "windows")).alias("first"))
+    # Most runs end here: nothing else has their short string.
     shorts = runs.groupBy("short").agg(F.count("*").alias("all"), F.min("whole").alias("low"), F.max("whole").alias("high")).where("all > 1")
-    ranked = checkpointed(counted.join(shorts, "short").select("whole", "held", "first", (F.col("low") != F.col("high")).alias("parts")))
+    runs = checkpointed(runs.join(shorts.select("short", (F.col("low") != F.col("high")).alias("parts")), "short"))
+    ranked = checkpointed(runs.groupBy("whole", "parts").agg(F.count("*").alias("held"), F.min(F.struct("text_key", "start", "windows")).alias("first")))
     # Runs that resemble others in part: window by window, one of each kind.
     edges = ranked.where("parts").select("first.*", "whole", F.least("held", F.lit(2)).alias("held"))
     asked = edges.groupBy("text_key").agg(F.collect_list(F.struct("start", "windows", "whole", "held")).alias("runs"))
