@@ -8,13 +8,16 @@ compared. Each class has a signature of `COORDINATES` minima and is posted under
 - A pair of classes must share at least `MATCHES` coordinates. Values that no other class
   has are skipped, and of the rest only the rarest are posted: two classes that share
   `MATCHES` coordinates still meet in at least one of these lists.
-- In each list the members are compared with one of them, the hub. Similar texts meet
-  the same hub in most lists, so a group of n copies costs about n comparisons.
+- In each list the members are compared with one of them, the hub: the one whose values most
+  other classes hold. Copies differ from their original less than from each other, and the
+  original is the hub of their lists, so a group of n copies costs about n comparisons.
 - Members of a list that are then still in different components are compared with each
-  other in blocks, so no link is lost when the hub resembles only some of them.
+  other in blocks, so no link is lost when the hub resembles only some of them. Here a long
+  signature of a few bits for each coordinate rules out the texts that are merely related.
 
 Every link is confirmed on the full sets. Two sets at similarity 0.75 share fewer than
-`MATCHES` of the coordinates with a probability of about 3 in 100,000.
+`MATCHES` of the coordinates with a probability of about 3 in 100,000, and too few of the
+long signature with about the same.
 """
 
 from __future__ import annotations
@@ -34,14 +37,16 @@ from tiermart.llm.text import BASE, LOWER, mix, sequence_names, slices, span_nam
 SHINGLE = 5
 COORDINATES = 32
 MATCHES = 14
+#: Coordinates of the long signature, four bits each, and how many of them must agree.
+LONG, LONG_MATCHES = 512, 353
 #: A link needs 100 * shared >= PERCENT * union.
 PERCENT = 75
 #: Members of a posting list that one block compares with as many others.
 BLOCK = 1024
 
 _random = np.random.Generator(np.random.PCG64(11))
-FLIPS = _random.integers(0, 2**64, COORDINATES, dtype=np.uint64)
-FACTORS = _random.integers(0, 2**64, COORDINATES, dtype=np.uint64) | np.uint64(1)
+FLIPS = _random.integers(0, 2**64, LONG, dtype=np.uint64)
+FACTORS = _random.integers(0, 2**64, LONG, dtype=np.uint64) | np.uint64(1)
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
@@ -58,27 +63,31 @@ def shingle_sets(column: pa.Array) -> list[np.ndarray]:
     ]
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The least value of the set under each of the signature's orders."""
-    least = np.full(COORDINATES, np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(shingles), 4096):
-        part = shingles[at : at + 4096, None]
+def signatures(shingles: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """The least values of the set under each order: in full for the first ones, and four bits of all."""
+    least = np.full(LONG, np.iinfo(np.uint64).max, np.uint64)
+    for at in range(0, len(shingles), 512):
+        part = shingles[at : at + 512, None]
         np.minimum(least, ((part ^ FLIPS) * FACTORS).min(axis=0), out=least)
-    return mix(least + np.arange(COORDINATES, dtype=np.uint64) * BASE)
+    named = mix(least + np.arange(LONG, dtype=np.uint64) * BASE)
+    bits = (named & np.uint64(15)).astype(np.uint8)
+    return named[:COORDINATES].view(np.int64), (bits[::2] << 4 | bits[1::2]).tobytes()
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         sets = shingle_sets(batch.column("text"))
+        signed = [signatures(s) if len(s) else (None, None) for s in sets]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
                 batch.column("text_key"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                pa.array([signature(s).view(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                pa.array([short for short, _ in signed], pa.list_(pa.int64())),
+                pa.array([long for _, long in signed], pa.binary()),
             ],
-            names=["doc_id", "text_key", "n_shingles", "class", "signature"],
+            names=["doc_id", "text_key", "n_shingles", "class", "signature", "long"],
         )
 
 
@@ -105,12 +114,16 @@ def _confirm(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFram
 
 
 def _posted(classes: DataFrame) -> DataFrame:
-    """(value, class): the posting lists that two similar classes cannot both miss."""
+    """(value, class, held_by): the posting lists that two similar classes cannot both miss.
+
+    `held_by` counts the classes that hold one of the class's values, once for each value.
+    """
     values = classes.select("class", F.explode("signature").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("held")).where("held > 1")
     by_class = values.join(shared, "value").groupBy("class").agg(F.sort_array(F.collect_list(F.struct("held", "value"))).alias("values"))
     rarest = F.slice("values", 1, F.size("values") - (MATCHES - 1))
-    return by_class.where(F.size("values") >= MATCHES).select("class", F.explode(rarest).alias("post")).select("class", "post.value")
+    held_by = F.aggregate("values", F.lit(0).cast("long"), lambda total, value: total + value.held)
+    return by_class.where(F.size("values") >= MATCHES).select("class", held_by.alias("held_by"), F.explode(rarest).alias("post")).select("post.value", "class", "held_by")
 
 
 def _matches(a: str, b: str) -> F.Column:
@@ -130,7 +143,15 @@ def _across(lists: pa.Table) -> pa.Table:
         count = np.zeros((len(home), len(other)), np.int16)
         for i in range(COORDINATES):
             count += sides[0][:, i, None] == sides[1][None, :, i]
-        found = [(names[0][i], names[1][j]) for i, j in np.argwhere(count >= MATCHES) if labels[0][i] != labels[1][j]]
+        bits = [np.frombuffer(b"".join(t.column("long").to_pylist()), np.uint8).reshape(len(t), -1) for t in (home, other)]
+        met = [[set(values) for values in t.column("lists").to_pylist()] for t in (home, other)]
+        value = lists.column("value")[0].as_py()
+        for i, row in enumerate(count >= MATCHES):
+            near = np.flatnonzero(row & (labels[1] != labels[0][i]))
+            differing = bits[1][near] ^ bits[0][i]
+            agreeing = ((differing & 15) == 0).sum(axis=1) + (differing < 16).sum(axis=1)
+            # Two classes may meet in several lists; the first one names the pair.
+            found += [(names[0][i], names[1][j]) for j in near[agreeing >= LONG_MATCHES] if min(met[0][i] & met[1][j]) == value]
     return pa.table({"a": pa.array([min(p) for p in found], pa.binary()), "b": pa.array([max(p) for p in found], pa.binary())})
 
 
@@ -147,13 +168,14 @@ def _left_over(posts: DataFrame, classes: DataFrame, labels: DataFrame) -> DataF
     blocks, others = F.ceil(F.col("all") / BLOCK).cast("int"), F.ceil(rest / BLOCK).cast("int")
     placed = (
         named.join(lists, "value")
-        .join(classes.select("class", "signature"), "class")
+        .join(classes.select("class", "signature", "long"), "class")
+        .join(posts.groupBy("class").agg(F.collect_list("value").alias("lists")), "class")
         .select("*", blocks.alias("blocks"), others.alias("others"), (F.col("label") != F.col("most.label")).alias("apart"))
     )
     own = F.pmod(F.xxhash64("class"), "blocks").cast("int")
-    home = placed.select("value", "class", "label", "signature", F.lit(True).alias("home"), own.alias("i"), F.explode(F.sequence(F.lit(0), F.col("others") - 1)).alias("j"))
+    home = placed.select("value", "class", "label", "signature", "long", "lists", F.lit(True).alias("home"), own.alias("i"), F.explode(F.sequence(F.lit(0), F.col("others") - 1)).alias("j"))
     own = F.pmod(F.xxhash64("class"), "others").cast("int")
-    apart = placed.where("apart").select("value", "class", "label", "signature", F.lit(False).alias("home"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("i"), own.alias("j"))
+    apart = placed.where("apart").select("value", "class", "label", "signature", "long", "lists", F.lit(False).alias("home"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("i"), own.alias("j"))
     return home.union(apart).groupBy("value", "i", "j").applyInArrow(_across, "a binary, b binary").distinct()
 
 
@@ -167,14 +189,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     `text_key` is the row's xxhash64(text). Other columns are not looked at.
     """
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    signed = checkpointed(texts.mapInArrow(_signed, "doc_id long, text_key long, n_shingles long, class binary, signature array<long>"))
+    signed = checkpointed(texts.mapInArrow(_signed, "doc_id long, text_key long, n_shingles long, class binary, signature array<long>, long binary"))
     classes = checkpointed(
         signed.where("class is not null")
         .groupBy("class")
-        .agg(F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "text_key")).alias("text_of"), F.first("signature").alias("signature"))
+        .agg(F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "text_key")).alias("text_of"), F.first("signature").alias("signature"), F.first("long").alias("long"))
     )
     posts = checkpointed(_posted(classes))
-    hubs = posts.groupBy("value").agg(F.min("class").alias("b"))
+    hubs = posts.groupBy("value").agg(F.max(F.struct("held_by", "class"))["class"].alias("b"))
     met = posts.join(hubs, "value").where("class != b").select(F.col("class").alias("a"), "b").distinct()
     sides = classes.select("class", "signature")
     counted = (

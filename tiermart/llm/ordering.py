@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows that one task orders at a time, on average.
-LANE_ROWS = 50_000
+LANE_ROWS = 5_000
 
 
 def seeded_key(seed: int, *columns: str) -> Column:

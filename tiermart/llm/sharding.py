@@ -12,9 +12,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiermart.llm.ordering import LANE_ROWS, running_start, seeded_key
+from tiermart.llm.ordering import running_start, seeded_key
 from tiermart.llm.storage import checkpointed
 
+#: Rows of a part of the input, on average.
+PART_ROWS = 50_000
+
 
 def communication_matrix(counts: list[int], shards: int, seed: int) -> np.ndarray:
     """Rows that each part sends to each shard; shard totals are at most one apart.
@@ -53,7 +56,7 @@ def shard_rows(rows: DataFrame, identity: list[str], shards: int = 8, seed: int
     there are fewer rows than shards.
     """
     own = rows.drop("shard", "slot")
-    parts = 1 + own.count() // LANE_ROWS
+    parts = 1 + own.count() // PART_ROWS
     # Repeated rows spread over the parts by a number that only evens out their size.
     keyed = own.withColumn("one", F.lit(1)).withColumn("first", seeded_key(seed, *identity)).withColumn("second", seeded_key(seed + 1, *identity))
     keyed = keyed.withColumn("part", F.pmod(F.xxhash64(F.lit(seed + 2), *identity), F.lit(parts)))
