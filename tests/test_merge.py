@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
 from tiermart.model import bronze
 from tiermart.operators.latest import latest_versions
-from tiermart.plans.merge import UpsertTarget, batch_of, latest_lines, latest_orders, merge_batches
+from tiermart.plans.merge import UpsertTarget, latest_lines, latest_orders, merge_extract
 from tiermart.sources.tables import Sources
 
 
@@ -35,26 +36,34 @@ def _brute_force_orders(rows):
     return [v[1] for v in best.values()]
 
 
-def test_batched_merge_equals_one_pass_and_resumes(spark, odd, tmp_path):
-    orders = bronze.bronze_orders(Sources(spark, odd)["purchase_orders"])
-    want = _brute_force_orders(orders.collect())
-    target = UpsertTarget(spark, str(tmp_path / "orders"), ["order_key"], "ingested_at")
-    batches = sorted(r[0] for r in orders.select(batch_of("ingested_at")).distinct().collect())
-    # A first run stopped after two batches, then a full run that resumes.
-    partial = orders.filter(batch_of("ingested_at") <= batches[1])
-    merge_batches(partial, target)
-    assert target.committed() == batches[:2]
-    # One more batch arrives on its own, then the rest of the extract.
-    target.commit(batches[2], orders.filter(batch_of("ingested_at") == batches[2]))
-    resumed = merge_batches(orders, target)
-    assert_same_rows([tuple(r) for r in resumed.collect()], want)
+@pytest.mark.parametrize("table", ["purchase_orders", "order_lines"])
+def test_later_files_are_merged_whatever_their_dates(spark, odd, tmp_path, table):
+    name, keys, matchable = {
+        "purchase_orders": (bronze.bronze_orders, ["order_key"], False),
+        "order_lines": (bronze.bronze_lineitem, ["order_key", "linenumber"], True),
+    }[table]
+    raw = Sources(spark, odd)[table]
+    source = str(tmp_path / "extract")
+    target = UpsertTarget(spark, str(tmp_path / "target"), keys, "ingested_at", matchable)
+    # Every part spans all dates, so each brings rows as old as those merged before.
+    for part in range(3):
+        raw.filter(F.pmod(F.xxhash64(*raw.columns), F.lit(3)) == part).write.mode("append").parquet(source)
+        extract = name(spark.read.parquet(source))
+        merged = merge_extract(extract, target)
+        assert_same_rows([tuple(r) for r in merged.collect()], [tuple(r) for r in target.merge(extract).collect()])
+    assert len(target.committed()) == 3
+    merge_extract(extract, target)
+    assert len(target.committed()) == 3
+    # A late delta still counts after a snapshot, and the state survives compaction.
+    want = [tuple(r) for r in target.current().collect()]
+    target.compact()
     assert target.pending() == 0
-    replayed = merge_batches(orders, target)
-    assert_same_rows([tuple(r) for r in replayed.collect()], want)
-    # Replaying a batch's rows on top of the state changes nothing.
-    again = latest_orders(target.current().unionByName(orders.filter(batch_of("ingested_at") == batches[0])))
-    assert_same_rows([tuple(r) for r in again.collect()], want)
-    assert_same_rows([tuple(r) for r in latest_orders(orders).collect()], want)
+    assert_same_rows([tuple(r) for r in target.current().collect()], want)
+
+
+def test_current_orders_equal_a_plain_search(spark, odd):
+    orders = bronze.bronze_orders(Sources(spark, odd)["purchase_orders"])
+    assert_same_rows([tuple(r) for r in latest_orders(orders).collect()], _brute_force_orders(orders.collect()))
 
 
 def test_unnumbered_lines_are_kept_once(spark, odd):

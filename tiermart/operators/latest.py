@@ -6,28 +6,27 @@ distinct rows go to the row greatest in the remaining columns, in column order
 maximum: associative, commutative and idempotent. Batches can therefore be merged
 in any grouping, and replaying a batch leaves the result unchanged.
 
-The maximum is a ``max(struct(...))`` aggregate, which Spark evaluates partially
-before the shuffle, so a key with many versions never gathers them in one task.
+The winner is the first row of a window over the key. Spark keeps only the first row of
+each key in every task before the shuffle, so a key with many versions never gathers
+them in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_WIN = "__winner"
+_RANK = "__rank"
 _ROW = "__unmatched_row"
 
 
 def latest_versions(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """One row per key value (a null key is one value): the latest version's row."""
-    keys = list(keys)
     rest = [c for c in df.columns if c not in keys and c != version]
-    ordered = [version] + rest
-    winners = df.groupBy(*keys).agg(F.max(F.struct(*[F.col(c) for c in ordered])).alias(_WIN))
-    return winners.select(*[F.col(c) if c in keys else F.col(f"{_WIN}.{c}").alias(c) for c in df.columns])
+    latest_first = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in [version, *rest]])
+    return df.withColumn(_RANK, F.row_number().over(latest_first)).filter(F.col(_RANK) == 1).drop(_RANK)
 
 
 def latest_versions_matchable(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

@@ -1,17 +1,14 @@
-"""Upserting extracts into current-state tables, batch by batch, restartable.
-
-The extract is cut into batches by ingestion time. Because the merge (latest
-version per key wins) is a maximum, it is associative, commutative and
-idempotent, so the target is kept merge-on-read:
-
-- each batch writes only its own per-key winners as a delta, so a batch costs
-  work in proportion to the batch, not to the table;
-- a commit record names the delta; a restart skips committed batches, and a
-  replayed batch changes nothing;
-- the current state is the merge of the latest compacted snapshot with the
-  deltas committed after it; at the end of a run the deltas are folded into a
-  new snapshot, which bounds what a read merges. Snapshots and deltas are read
-  back from storage, so lineage stays short.
+"""Upserting extracts into current-state tables, run by run, restartable.
+
+The merge (latest version per key wins) is a maximum, so it is associative,
+commutative and idempotent, and the target is kept merge-on-read:
+
+- each run reads the extract's files that no earlier run has committed, whatever
+  dates their rows carry, and writes their per-key winners as one delta;
+- a commit record, numbered in the order of the commits, names the delta and the
+  table of files it came from. A file that is replaced in place counts as new;
+- the current state is the merge of the latest snapshot with the deltas committed
+  after it. Once there are `COMPACT_AFTER` of them they are folded into a new snapshot.
 """
 
 from __future__ import annotations
@@ -27,27 +24,23 @@ from pyspark.sql.types import StructType
 from tiermart.model import bronze, gold
 from tiermart.operators.latest import latest_versions, latest_versions_matchable
 from tiermart.plans.model import Model
-from tiermart.sources.storage import create_exclusive, list_file_names, list_folder_names, new_run_folder, read_text
+from tiermart.sources.storage import create_exclusive, cut_lineage, list_file_names, new_run_folder, read_text
 from tiermart.sources.tables import Sources
 
-# Ingestion batches: whole 365-day spans of epoch time, so batching does not depend on a time zone.
-BATCH_SECONDS = 365 * 86400
+#: Deltas that a read merges at most, before they are folded into a snapshot.
+COMPACT_AFTER = 8
 
 Merge = Callable[[DataFrame], DataFrame]
+_FILE = "__file"
 
 
-# Rows without an ingestion time land in this batch, before every dated one. The
-# merge is a maximum, so which batch a row lands in does not change the result.
-UNDATED_BATCH = -1
-
-
-def batch_of(ingested_at: str) -> F.Column:
-    span = F.floor(F.unix_seconds(F.col(ingested_at)) / F.lit(BATCH_SECONDS)).cast("long")
-    return F.coalesce(span, F.lit(UNDATED_BATCH).cast("long"))
+def source_file() -> F.Column:
+    """What tells one state of a source file from another: its path, size and time."""
+    return F.struct(*[F.col(f"_metadata.{c}").alias(c) for c in ("file_path", "file_size", "file_modification_time")])
 
 
 class UpsertTarget:
-    """A current-state table kept as a compacted snapshot plus committed per-batch deltas.
+    """A current-state table kept as a compacted snapshot plus the deltas committed after it.
 
     ``keys`` identify a row's current version and ``version`` orders versions. With
     ``matchable`` set, rows with a null key part cannot be matched and are kept
@@ -61,11 +54,10 @@ class UpsertTarget:
         self.version = version
         self.matchable = matchable
 
-    def merge(self, rows: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-        keys = [*extra_keys, *self.keys]
+    def merge(self, rows: DataFrame) -> DataFrame:
         if self.matchable:
-            return latest_versions_matchable(rows, keys, self.version)
-        return latest_versions(rows, keys, self.version)
+            return latest_versions_matchable(rows, self.keys, self.version)
+        return latest_versions(rows, self.keys, self.version)
 
     def _records(self, kind: str) -> dict[int, dict]:
         names = list_file_names(self.spark, f"{self.folder}/{kind}")
@@ -78,33 +70,26 @@ class UpsertTarget:
     def committed(self) -> list[int]:
         return sorted(self._records("commits"))
 
-    def _record(self, kind: str, batch: int, path: str, schema: StructType) -> bool:
-        record = json.dumps({"batch": batch, "path": path, "schema": schema.jsonValue()}).encode("utf-8")
-        return create_exclusive(self.spark, f"{self.folder}/{kind}/{batch}.json", record)
+    def _record(self, kind: str, number: int, path: str, schema: StructType, files: str | None = None) -> bool:
+        record = json.dumps({"path": path, "schema": schema.jsonValue(), "files": files}).encode("utf-8")
+        return create_exclusive(self.spark, f"{self.folder}/{kind}/{number}.json", record)
+
+    def files_read(self) -> DataFrame | None:
+        """The source files of all committed deltas."""
+        paths = [r["files"] for r in self._records("commits").values() if r["files"]]
+        return self.spark.read.parquet(*paths) if paths else None
 
-    def commit(self, batch: int, rows: DataFrame) -> bool:
-        """Write one arriving batch's own winners as a delta and commit it (once per batch)."""
-        path = f"{self.folder}/deltas/{batch}/{uuid.uuid4().hex}"
+    def commit(self, rows: DataFrame, files: DataFrame | None = None) -> int:
+        """Write the winners of `rows` as a delta and commit it under the next free number."""
+        run = f"{self.folder}/deltas/{uuid.uuid4().hex}"
         winners = self.merge(rows)
-        winners.write.parquet(path)
-        return self._record("commits", batch, path, winners.schema)
-
-    def commit_many(self, rows: DataFrame, batch_col: str) -> list[int]:
-        """Commit every batch in ``rows`` from one job: winners per (batch, key), written by batch.
-
-        The batch ids are read from the written partition folders, so the rows
-        are scanned once. The commit records follow in batch order, so a stop
-        between them leaves a committed prefix and a restart redoes the rest.
-        """
-        run = f"{self.folder}/deltas/run-{uuid.uuid4().hex}"
-        winners = self.merge(rows, (batch_col,))
-        winners.write.partitionBy(batch_col).parquet(run)
-        schema = winners.drop(batch_col).schema
-        prefix = f"{batch_col}="
-        written = sorted(int(n[len(prefix):]) for n in list_folder_names(self.spark, run) if n.startswith(prefix))
-        for b in written:
-            self._record("commits", b, f"{run}/{prefix}{b}", schema)
-        return written
+        winners.write.parquet(f"{run}/rows")
+        if files is not None:
+            files.write.parquet(f"{run}/files")
+        number = max(self.committed(), default=0) + 1
+        while not self._record("commits", number, f"{run}/rows", winners.schema, f"{run}/files" if files is not None else None):
+            number += 1
+        return number
 
     def current(self) -> DataFrame | None:
         """The snapshot and the deltas committed after it, read in one scan and merged."""
@@ -124,27 +109,31 @@ class UpsertTarget:
         return sum(1 for b in self.committed() if base is None or b > base)
 
     def compact(self) -> None:
-        """Fold the committed deltas into a new snapshot labelled with the last batch."""
+        """Fold the committed deltas into a new snapshot labelled with the last commit."""
         done = self.committed()
         if done and self.pending() > 0:
-            path = f"{self.folder}/snapshots-data/{done[-1]}/{uuid.uuid4().hex}"
+            path = f"{self.folder}/snapshots-data/{uuid.uuid4().hex}"
             state = self.current()
             state.write.parquet(path)
             self._record("snapshots", done[-1], path, state.schema)
 
 
-def merge_batches(extract: DataFrame, target: UpsertTarget, ingested_at: str = "ingested_at") -> DataFrame:
-    """Upsert ``extract`` into ``target`` in ingestion batches, resuming after the last commit.
+def merge_extract(extract: DataFrame, target: UpsertTarget) -> DataFrame:
+    """Upsert the files of ``extract`` that ``target`` has not read yet; returns the current state.
 
-    Batches not yet committed are merged in one job (winners per batch and key),
-    committed in batch order and then compacted, so the extract is read once
-    however many batches it spans. Returns the current state.
+    A stop before the commit record leaves the target as it was, and the next run reads
+    the same files again.
     """
-    tagged = extract.withColumn("__batch", batch_of(ingested_at))
-    done = target.committed()
-    pending = tagged.filter(~F.col("__batch").isin(done)) if done else tagged
-    target.commit_many(pending, "__batch")
-    target.compact()
+    tagged = extract.withColumn(_FILE, source_file())
+    files = tagged.select(f"{_FILE}.*").distinct()
+    known = target.files_read()
+    new = files if known is None else files.join(known, files.columns, "left_anti")
+    new = cut_lineage(new)
+    if not new.isEmpty():
+        rows = tagged.join(new.select(F.struct(*new.columns).alias(_FILE)), _FILE, "left_semi").drop(_FILE)
+        target.commit(rows, new)
+    if target.pending() >= COMPACT_AFTER:
+        target.compact()
     current = target.current()
     return current if current is not None else target.merge(extract)
 
@@ -160,19 +149,19 @@ def latest_lines(lines: DataFrame) -> DataFrame:
 
 
 def order_upsert_merge(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Merge the order extract into a current-state orders table, batch by batch."""
+    """Merge the order extract into a current-state orders table."""
     orders = bronze.bronze_orders(Sources(spark, root)["purchase_orders"])
     target = UpsertTarget(spark, folder or new_run_folder(spark, "orders-current"), ["order_key"], "ingested_at")
-    return merge_batches(orders, target)
+    return merge_extract(orders, target)
 
 
 def line_upsert_merge(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Merge the line-item extract into a current-state line table, batch by batch."""
+    """Merge the line-item extract into a current-state line table."""
     lines = bronze.bronze_lineitem(Sources(spark, root)["order_lines"])
     target = UpsertTarget(
         spark, folder or new_run_folder(spark, "lines-current"), ["order_key", "linenumber"], "ingested_at", True
     )
-    return merge_batches(lines, target)
+    return merge_extract(lines, target)
 
 
 def outreach_mart_current_orders(spark: SparkSession, root: str) -> DataFrame:
