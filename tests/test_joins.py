@@ -10,27 +10,22 @@ from tiermart.operators.joins import left_join_suffix
 from tiermart.operators.skew import find_hot_keys, salted_join
 
 
-def test_dimension_matches_the_unit_fixture(spark):
+def test_dimension_keeps_unmatched_customers_and_renames_collisions(spark):
     customer = spark.createDataFrame(
-        [(1, "Customer1", 101, 201), (2, "Customer2", 102, 202)],
+        [(7, "Ada", 3, 40), (8, None, 99, 41), (9, "Ole", None, None)],
         "custkey long, name string, nationkey long, regionkey long",
     )
     nation = spark.createDataFrame(
-        [(101, "Nation1", "Comment1"), (102, "Nation2", "Comment2")],
-        "nationkey long, name_nation string, comment_nation string",
+        [(3, "Peru", "coast"), (5, "Chad", None)], "nationkey long, name_nation string, comment_nation string"
     )
     region = spark.createDataFrame(
-        [(201, "Region1", "Comment3"), (202, "Region2", "Comment4")],
-        "regionkey long, name_region string, comment_region string",
+        [(40, "South", None), (41, "North", "cold")], "regionkey long, name_region string, comment_region string"
     )
-    out = dim_customer(customer, nation, region)
-    assert out.columns == [
-        "custkey", "name", "nationkey", "regionkey", "nation_name", "nation_comment", "region_name", "region_comment",
-    ]
-    assert sorted(tuple(r) for r in out.collect()) == [
-        (1, "Customer1", 101, 201, "Nation1", "Comment1", "Region1", "Comment3"),
-        (2, "Customer2", 102, 202, "Nation2", "Comment2", "Region2", "Comment4"),
-    ]
+    out = {r["custkey"]: r.asDict() for r in dim_customer(customer, nation, region).collect()}
+    assert sorted(out) == [7, 8, 9]
+    assert (out[7]["nation_name"], out[7]["nation_comment"], out[7]["region_name"]) == ("Peru", "coast", "South")
+    assert (out[8]["name"], out[8]["nation_name"], out[8]["region_comment"]) == (None, None, "cold")
+    assert (out[9]["nation_name"], out[9]["region_name"]) == (None, None)
 
 
 def test_suffix_only_on_collisions_and_unmatched_rows_kept(spark):
@@ -58,7 +53,7 @@ def _hot_case(spark):
 
 def test_salted_join_equals_plain_join(spark):
     left, right = _hot_case(spark)
-    hot = find_hot_keys(left, ["k"], partitions=4, fraction=1.0, min_sample_rows=1, min_input_bytes=0)
+    hot = find_hot_keys(left, ["k"], partitions=4, fraction=1.0, min_sample_rows=1)
     assert (7,) in [k for k, _ in hot]
     for how in ["left", "inner", "left_semi", "left_anti"]:
         plain = left.join(right, left["k"] == right["rk"], how)
@@ -104,7 +99,7 @@ def test_hot_keys_are_found_once_per_plan(spark):
     from tiermart.operators import skew
 
     left, _ = _hot_case(spark)
-    first = find_hot_keys(left, ["k"], partitions=4, fraction=1.0, min_sample_rows=1, min_input_bytes=0)
+    first = find_hot_keys(left, ["k"], partitions=4, fraction=1.0, min_sample_rows=1)
     known = len(skew._FOUND)
-    again = find_hot_keys(left, ["k"], partitions=4, fraction=1.0, min_sample_rows=1, min_input_bytes=0)
+    again = find_hot_keys(left, ["k"], partitions=4, fraction=1.0, min_sample_rows=1)
     assert again == first and len(skew._FOUND) == known

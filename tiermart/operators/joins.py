@@ -17,19 +17,11 @@ from pyspark.sql import functions as F
 from tiermart.operators.columns import ColumnNameError
 from tiermart.operators.skew import HotKeys, find_hot_keys, salted_join
 
-# A dimension is broadcast only when counted at or below this many rows.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def _c(name: str):
     return F.col(f"`{name}`")
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if a count proves it small, else unchanged."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def left_join_suffix(
     left: DataFrame,
     right: DataFrame,
@@ -37,7 +29,6 @@ def left_join_suffix(
     suffix: str = "_right",
     *,
     how: str = "left",
-    broadcast_right: bool = False,
     spread_hot_keys: bool | HotKeys = False,
 ) -> DataFrame:
     """Join ``right`` to ``left`` on equal ``on`` columns (nulls never match).
@@ -45,9 +36,8 @@ def left_join_suffix(
     By default Spark chooses the join: it broadcasts a side whose size statistics
     are under ``spark.sql.autoBroadcastJoinThreshold`` (and, with adaptive
     execution, re-checks measured sizes at run time), else it shuffles both.
-    ``broadcast_right`` forces the broadcast, after a row count bounds the right
-    side. ``spread_hot_keys`` salts keys that dominate ``left`` (True samples for
-    them, a list gives them); it is ignored when the right side is broadcast.
+    ``spread_hot_keys`` salts keys that dominate ``left`` (True samples for them, a
+    list gives them) and spreads rows with a null key.
     """
     keys = [on] if isinstance(on, str) else list(on)
     for k in keys:
@@ -64,15 +54,9 @@ def left_join_suffix(
         *[_c(k).alias(a) for k, a in zip(keys, rkeys)],
         *[_c(c).alias(n) for c, n in zip(rest, renamed)],
     )
-    if broadcast_right:
-        r = broadcast_if_bounded(r)
+    if spread_hot_keys is False:
         joined = left.join(r, [left[k] == r[a] for k, a in zip(keys, rkeys)], how)
     else:
-        if spread_hot_keys is True:
-            hot = find_hot_keys(left, keys)
-        elif spread_hot_keys:
-            hot = list(spread_hot_keys)
-        else:
-            hot = []
+        hot = find_hot_keys(left, keys) if spread_hot_keys is True else list(spread_hot_keys)
         joined = salted_join(left, r, keys, rkeys, how, hot)
     return joined.select(*[_c(n) for n in out_names])

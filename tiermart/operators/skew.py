@@ -31,55 +31,29 @@ def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-# Inputs smaller than this cannot overload a task, so they are not sampled for hot keys.
-SKEW_MIN_INPUT_BYTES = 256 * 1024 * 1024
-
-
-def input_reaches(df: DataFrame, limit: int) -> bool:
-    """Whether the files ``df`` reads hold at least ``limit`` bytes.
-
-    File-system metadata only, no Spark job; it stops at the first files that
-    reach the limit, so a table of many large files costs a few lookups.
-    """
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += int(path.getFileSystem(conf).getFileStatus(path).getLen())
-        if total >= limit:
-            return True
-    return False
-
-
 def find_hot_keys(
     df: DataFrame,
     keys: Sequence[str],
     *,
     partitions: int | None = None,
     fraction: float = 0.01,
-    min_sample_rows: int = 200,
-    min_input_bytes: int = SKEW_MIN_INPUT_BYTES,
+    min_sample_rows: int = 20,
     seed: int = 17,
 ) -> HotKeys:
     """Non-null keys of ``df`` that hold more than ``1/partitions`` of a row sample.
 
     Returns ``[(key_tuple, salts)]``, where ``salts`` is the number of tasks the
-    key's rows should be spread over (at most ``partitions``). Keys seen fewer
-    than ``min_sample_rows`` times in the sample are never hot: they fit a task.
-    Inputs under ``min_input_bytes`` are not sampled at all.
+    key's rows should be spread over (at most ``partitions``). A key must be seen
+    ``min_sample_rows`` times, since fewer sightings may be chance.
     """
-    if min_input_bytes > 0 and not input_reaches(df, min_input_bytes):
-        return []
     parts = partitions or _shuffle_partitions(df)
-    memo = (df.semanticHash(), tuple(df.inputFiles()), tuple(keys), parts, fraction, min_sample_rows, seed)
+    memo = (df.semanticHash(), tuple(keys), parts, fraction, min_sample_rows, seed)
     if memo not in _FOUND:
         _FOUND[memo] = _sample_hot_keys(df, keys, parts, fraction, min_sample_rows, seed)
     return list(_FOUND[memo])
 
 
-# Hot keys already found, by query plan, input files and parameters. Any list of
+# Hot keys already found, by query plan and parameters. Any list of
 # hot keys gives the same join result, so a stale entry can only cost balance.
 _FOUND: dict[tuple, HotKeys] = {}
 
@@ -145,9 +119,8 @@ def salted_join(
     def equal(a, b):
         return a.eqNullSafe(b) if null_safe else a == b
 
-    cond_plain = [equal(left[lk], right[rk]) for lk, rk in zip(left_keys, right_keys)]
-    if not hot:
-        return left.join(right, cond_plain, how)
+    if null_safe and not hot:
+        return left.join(right, [equal(left[lk], right[rk]) for lk, rk in zip(left_keys, right_keys)], how)
 
     parts = partitions or _shuffle_partitions(left)
     single = len(left_keys) == 1
@@ -155,7 +128,7 @@ def salted_join(
 
     lkey_cols = [F.col(f"`{k}`") for k in left_keys]
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in (salt_by or left.columns)])
-    left_salts = F.try_element_at(salt_map, _key_expr(lkey_cols))
+    left_salts = F.try_element_at(salt_map, _key_expr(lkey_cols)) if hot else F.lit(None).cast("int")
     any_null = F.lit(False)
     if not null_safe:
         for c in lkey_cols:
@@ -169,7 +142,7 @@ def salted_join(
     )
 
     rkey_cols = [F.col(f"`{k}`") for k in right_keys]
-    right_salts = F.try_element_at(salt_map, _key_expr(rkey_cols))
+    right_salts = F.try_element_at(salt_map, _key_expr(rkey_cols)) if hot else F.lit(None).cast("int")
     r_salted = right.withColumn(
         _SALT,
         F.explode(
@@ -196,8 +169,7 @@ def skew_safe_join(
     hot: HotKeys | None = None,
     partitions: int | None = None,
     fraction: float = 0.01,
-    min_sample_rows: int = 200,
-    min_input_bytes: int = SKEW_MIN_INPUT_BYTES,
+    min_sample_rows: int = 20,
     null_safe: bool = False,
 ) -> DataFrame:
     """``salted_join`` with hot keys found by sampling ``left`` unless given."""
@@ -208,7 +180,6 @@ def skew_safe_join(
             partitions=partitions,
             fraction=fraction,
             min_sample_rows=min_sample_rows,
-            min_input_bytes=min_input_bytes,
         )
     return salted_join(
         left, right, left_keys, right_keys, how, hot, partitions=partitions, null_safe=null_safe

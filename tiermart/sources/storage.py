@@ -5,8 +5,8 @@ which every executor can reach. Only a local-mode session without that setting
 gets a fresh temporary folder, which is then registered as its checkpoint folder.
 
 Commit records (run-history rows, publish pointers, merge progress) are tiny files
-created with ``overwrite=false`` through the Hadoop file system of their path, so
-of two writers racing for one name exactly one succeeds on HDFS-style stores.
+moved into place only if their name is free, so of two writers racing for one name
+exactly one succeeds on HDFS-style stores.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ import os
 import tempfile
 import uuid
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -67,44 +66,38 @@ def list_file_names(spark: SparkSession, folder: str) -> list[str]:
     fs, jpath = _fs_and_path(spark, folder)
     if not fs.exists(jpath):
         return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath) if s.isFile())
-
-
-def _create_local_exclusive(local_path: str, payload: bytes) -> bool:
-    os.makedirs(os.path.dirname(local_path), exist_ok=True)
-    try:
-        fd = os.open(local_path, os.O_CREAT | os.O_EXCL | os.O_WRONLY, 0o644)
-    except FileExistsError:
-        return False
-    with os.fdopen(fd, "wb") as out:
-        out.write(payload)
-    return True
+    names = [str(s.getPath().getName()) for s in fs.listStatus(jpath) if s.isFile()]
+    return sorted(n for n in names if not n.startswith("."))
 
 
 def create_exclusive(spark: SparkSession, path: str, payload: bytes) -> bool:
     """Create ``path`` holding ``payload``; False if it already exists.
 
-    On a local file system this is an ``O_EXCL`` create, since Hadoop's local
-    ``create(overwrite=false)`` checks and creates in two steps; elsewhere it is
-    the file system's own ``create(overwrite=false)``.
+    The payload is written under a name of its own first and then moved into place
+    only if nothing is there, so a stop never leaves an empty or partial record.
     """
     fs, jpath = _fs_and_path(spark, path)
-    uri = fs.makeQualified(jpath).toUri()
-    if str(uri.getScheme()) == "file":
-        return _create_local_exclusive(str(uri.getPath()), payload)
     if fs.exists(jpath):
         return False
-    try:
-        out = fs.create(jpath, False)
-    except Py4JJavaError as err:
-        if "FileAlreadyExists" in str(err.java_exception) or fs.exists(jpath):
-            return False
-        raise
+    part = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f".{uuid.uuid4().hex}.part")
+    out = fs.create(part, False)
     try:
         out.write(bytearray(payload))
     finally:
         out.close()
-    return True
+    uri = fs.makeQualified(jpath).toUri()
+    if str(uri.getScheme()) == "file":
+        # Hadoop's local rename may replace a file; a hard link never does.
+        try:
+            os.link(str(part.toUri().getPath()), str(uri.getPath()))
+            moved = True
+        except FileExistsError:
+            moved = False
+    else:
+        moved = bool(fs.rename(part, jpath))
+    if fs.exists(part):
+        fs.delete(part, False)
+    return moved
 
 
 def read_text(spark: SparkSession, path: str) -> str:
