@@ -13,15 +13,15 @@ corpus. Positions are ranked by the strings that start there, at growing lengths
    of windows that it stands for. A representative that is unique ends here.
 3. The rest is ranked by the pair of names that spans the whole run. A run that occurs
    twice is repeated throughout.
-4. Only where runs agree in part, at the edges of a repeated passage, are single windows
-   ranked by their full-length names. Of equal runs one is enough.
+4. Where runs agree in part, at the edges of a repeated passage, pieces of a dozen windows
+   are ranked in the same way, and only where these agree in part are single windows.
 
 Groups are counted before they are shuffled, and no task holds a whole group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from hashlib import sha256
 
 import numpy as np
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiermart.llm.storage import checkpointed
-from tiermart.llm.text import BASE, BYTE_VALUES, mix, slices, text_bytes
+from tiermart.llm.text import BASE, BYTE_VALUES, mix, slices, span_names, text_bytes
 
 #: Bytes that a repeated string has at least.
 LENGTH = 200
@@ -38,7 +38,9 @@ LENGTH = 200
 SHORT = 64
 #: A longer text is searched in pieces that overlap by LENGTH - 1 bytes.
 PIECE = 1 << 21
-RUNS = "text_key long, start int, windows int, short long, whole long"
+#: Windows in a piece of a run that resembles others in part: first about a dozen, then each one.
+WIDTHS = (12, 1)
+RUNS = "text_key long, start int, windows int, place int, core long, name long"
 
 
 def _joined(names: np.ndarray, step: int) -> np.ndarray:
@@ -109,71 +111,107 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(keys[row[start]] if len(keys) == len(offsets) - 1 else np.full(len(start), keys[0])),
                     pa.array((start - offsets[row[start]] + at).astype(np.int32)),
                     pa.array((following - start).astype(np.int32)),
+                    pa.array((place - start).astype(np.int32)),
                     pa.array(short[place].view(np.int64)),
                     pa.array(mix(whole).view(np.int64)),
                 ],
-                names=["text_key", "start", "windows", "short", "whole"],
+                names=["text_key", "start", "windows", "place", "core", "name"],
             )
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The single windows of the runs whose place in a text is given."""
-    for batch in batches:
-        for part in slices([batch], "text", 1 << 20):
-            for i, runs in enumerate(part.column("runs").to_pylist()):
-                data, _ = text_bytes(part.column("text").slice(i, 1))
-                for run in runs:
-                    a, n = run["start"], run["windows"]
-                    _, full = _names(data[a : a + n + LENGTH - 1])
+def _numbers(runs: pa.ListArray, names: Sequence[str]) -> list[np.ndarray]:
+    return [runs.flatten().field(name).to_numpy(zero_copy_only=False) for name in names]
+
+
+def _split(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The runs whose place in a text is given, in pieces of up to `width` windows.
+
+    Pieces are cut at fixed distances from the representative, so equal windows lie in
+    pieces of one number. `core` names what all windows of such a piece have in common.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                data, _ = text_bytes(batch.column("text").slice(i, 1))
+                columns = _numbers(batch.column("runs").slice(i, 1), ["start", "windows", "place", "name", "held"])
+                part = columns[0] // PIECE
+                for p in np.unique(part):
+                    start, windows, place, owner, held = (c[part == p] for c in columns)
+                    start = start.astype(np.int64)
+                    low = start.min()
+                    section = data[low : start.max() + 2 * LENGTH]
+                    last = place // width
+                    count = last - (place - windows + 1) // width + 1
+                    run = np.repeat(np.arange(len(start)), count)
+                    number = last[run] - (np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count))
+                    at = np.maximum(0, place[run] - (number + 1) * width + 1)
+                    end = np.minimum(windows[run], place[run] - number * width + 1)
+                    anchor = start[run] - low + place[run]
+                    first = start[run] - low
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array(np.full(n, run["whole"])),
-                            pa.array(np.arange(n, dtype=np.int32)),
-                            pa.array(full.view(np.int64)),
-                            pa.array(np.full(n, run["held"], np.int64)),
+                            pa.array(np.full(len(run), batch.column("text_key")[i].as_py(), np.int64)),
+                            pa.array((start[run] + at).astype(np.int32)),
+                            pa.array((end - at).astype(np.int32)),
+                            pa.array((place[run] - at).astype(np.int32)),
+                            pa.array(span_names(section, anchor - number * width, anchor - (number + 1) * width + 1 + LENGTH).view(np.int64)),
+                            pa.array(span_names(section, first + at, first + end - 1 + LENGTH).view(np.int64)),
+                            pa.array(held[run].astype(np.int64)),
+                            pa.array(owner[run]),
+                            pa.array(at.astype(np.int32)),
                         ],
-                        names=["whole", "at", "full", "held"],
+                        names=["text_key", "start", "windows", "place", "core", "name", "held", "owner", "at"],
                     )
 
+    return split
+
+
+def _spans(pieces: DataFrame, texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """`pieces` that hold repeated windows, with `spans`: where these are (at, windows) in the piece.
+
+    A piece whose core is unique holds none, and one whose name occurs twice holds nothing
+    else. The others are split to the next of `widths`; of equal ones one is enough.
+    """
+    cores = pieces.groupBy("core").agg(F.sum("held").alias("all"), F.min("name").alias("low"), F.max("name").alias("high")).where("all > 1")
+    pieces = checkpointed(pieces.join(cores.select("core", (F.col("low") != F.col("high")).alias("parts")), "core").drop("core"))
+    first = F.min(F.struct("text_key", "start", "windows", "place")).alias("first")
+    ranked = pieces.groupBy("name", "parts").agg(F.least(F.sum("held"), F.lit(2)).alias("held"), first)
+    if widths:
+        ranked = checkpointed(ranked)
+    whole = F.array(F.struct(F.lit(0).alias("at"), F.col("first.windows").alias("windows")))
+    found = ranked.where("held > 1").select("name", whole.alias("spans"))
+    if widths:
+        asked = ranked.where("parts").select("first.*", "name", "held").groupBy("text_key").agg(F.collect_list(F.struct("start", "windows", "place", "name", "held")).alias("runs"))
+        one = texts.join(asked, "text_key").groupBy("text_key").agg(F.first("text").alias("text"), F.first("runs").alias("runs"))
+        smaller = checkpointed(one.mapInArrow(_split(widths[0]), f"{RUNS}, held long, owner long, at int"))
+        # What is repeated as a whole was only sent for the others to meet.
+        inner = _spans(smaller, texts, widths[1:]).where("held = 1")
+        moved = F.transform("spans", lambda span: F.struct((span.at + F.col("at")).alias("at"), span.windows.alias("windows")))
+        found = found.union(inner.groupBy(F.col("owner").alias("name")).agg(F.flatten(F.collect_list(moved)).alias("spans")))
+    return pieces.join(found, "name")
+
 
 def repeated_windows(texts: DataFrame) -> DataFrame:
-    """(text_key, start, windows): runs of repeated windows of each text (text_key, text).
+    """(text_key, start, spans): the repeated windows of each text (text_key, text).
 
-    Equal texts have one key; their rows count one by one. The same run may come twice.
+    `spans` holds (at, windows), counted from `start`. Equal texts have one key; their rows
+    count one by one, and the same row may come twice.
     """
     runs = checkpointed(texts.where(F.octet_length("text") >= LENGTH).mapInArrow(_runs, RUNS))
-    # Most runs end here: nothing else has their short string.
-    shorts = runs.groupBy("short").agg(F.count("*").alias("all"), F.min("whole").alias("low"), F.max("whole").alias("high")).where("all > 1")
-    runs = checkpointed(runs.join(shorts.select("short", (F.col("low") != F.col("high")).alias("parts")), "short"))
-    ranked = checkpointed(runs.groupBy("whole", "parts").agg(F.count("*").alias("held"), F.min(F.struct("text_key", "start", "windows")).alias("first")))
-    # Runs that resemble others in part: window by window, one of each kind.
-    edges = ranked.where("parts").select("first.*", "whole", F.least("held", F.lit(2)).alias("held"))
-    asked = edges.groupBy("text_key").agg(F.collect_list(F.struct("start", "windows", "whole", "held")).alias("runs"))
-    one = texts.join(asked, "text_key").groupBy("text_key").agg(F.first("text").alias("text"), F.first("runs").alias("runs"))
-    windows = checkpointed(one.select("text", "runs").mapInArrow(_windows, "whole long, at int, full long, held long"))
-    again = windows.groupBy("full").agg(F.sum("held").alias("held")).where("held > 1").select("full")
-    partly = windows.join(again, "full").groupBy("whole").agg(F.sort_array(F.collect_set("at")).alias("at"))
-    found = ranked.where("held > 1").select("whole", F.lit(None).cast("array<int>").alias("at")).union(
-        partly.join(ranked.where("held > 1").select("whole"), "whole", "left_anti").select("whole", "at")
-    )
-    return runs.join(found, "whole").select("text_key", "start", "windows", "at")
+    return _spans(runs.withColumn("held", F.lit(1).cast("long")), texts, WIDTHS).select("text_key", "start", "spans")
 
 
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices([batch], "text"):
             found = []
-            for text, runs in zip(part.column("text").cast(pa.binary()).to_pylist(), part.column("runs").to_pylist(), strict=True):
+            for i, text in enumerate(part.column("text").cast(pa.binary()).to_pylist()):
+                start, windows = _numbers(part.column("spans").slice(i, 1), ["start", "windows"])
                 data = np.frombuffer(text or b"", np.uint8)
                 edges = np.zeros(len(data) + 1, np.int32)
-                for run in runs or ():
-                    at = run["start"] + np.array(run["at"] if run["at"] is not None else [0, run["windows"] - 1])
-                    if run["at"] is None:
-                        edges[at[0]] += 1
-                        edges[at[1] + LENGTH] -= 1
-                    else:
-                        np.add.at(edges, at, 1)
-                        np.add.at(edges, at + LENGTH, -1)
+                np.add.at(edges, start, 1)
+                np.add.at(edges, start + windows - 1 + LENGTH, -1)
                 removed = np.cumsum(edges)[:-1] > 0
                 kept = data[~removed].tobytes()
                 spans = int(removed[:1].sum() + (removed[1:] & ~removed[:-1]).sum())
@@ -193,6 +231,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     found = repeated_windows(texts.select("text_key", "text"))
-    by_text = found.distinct().groupBy("text_key").agg(F.collect_list(F.struct("start", "windows", "at")).alias("runs"))
+    spans = F.transform("spans", lambda span: F.struct((span.at + F.col("start")).alias("start"), span.windows.alias("windows")))
+    by_text = found.dropDuplicates(["text_key", "start"]).groupBy("text_key").agg(F.flatten(F.collect_list(spans)).alias("spans"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    return texts.join(by_text, "text_key", "left").select("doc_id", "text", "runs").mapInArrow(_cleaned, schema)
+    return texts.join(by_text, "text_key", "left").select("doc_id", "text", "spans").mapInArrow(_cleaned, schema)
