@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tiermart.llm.storage import checkpointed
 from tiermart.llm.text import Spans, per_row, runs, sequence_names, slices, span_names, text_bytes, words
+from tiermart.operators.skew import skew_safe_join
 
 #: Neighbouring lines (or marks) that a repeated run has at least, and words in them.
 WINDOW, MIN_WORDS = 2, 5
@@ -89,11 +90,11 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     keyed = documents.drop("removed_lines").withColumn("text_key", F.xxhash64("text"))
     windows = "array<struct<at: int, name: long>>"
     selected = checkpointed(keyed.select("doc_id", "text_key", "text").mapInArrow(_selected, f"doc_id long, text_key long, line long, windows {windows}"))
-    met = selected.groupBy("line").agg(F.count("*").alias("met")).where("met > 1").select("line")
-    extended = checkpointed(selected.join(met, "line").select("doc_id", "text_key", F.inline("windows")))
+    met = selected.groupBy("line").agg(F.count("*").alias("met")).where("met > 1").select(F.col("line").alias("of_line"))
+    extended = checkpointed(skew_safe_join(selected, met, ["line"], ["of_line"], "inner").select("doc_id", "text_key", F.inline("windows")))
     place = F.struct("doc_id", "text_key", "at")
-    firsts = extended.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("name", "first")
-    later = extended.join(firsts, "name").where(~place.eqNullSafe(F.col("first")))
+    firsts = extended.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select(F.col("name").alias("of_name"), "first")
+    later = skew_safe_join(extended, firsts, ["name"], ["of_name"], "inner").where(~place.eqNullSafe(F.col("first")))
     by_text = later.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text")).agg(F.collect_set("at").alias("repeated"))
     joined = keyed.join(by_text, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text")), "left")
     names = [c for c in documents.columns if c != "removed_lines"]
