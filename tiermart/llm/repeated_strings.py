@@ -16,7 +16,8 @@ corpus. Positions are ranked by the strings that start there, at growing lengths
 4. Where runs agree in part, at the edges of a repeated passage, pieces of a dozen windows
    are ranked in the same way, and only where these agree in part are single windows.
 
-Groups are counted before they are shuffled, and no task holds a whole group.
+Groups are counted before they are shuffled, and strings or texts that hold a large share
+of the rows are spread over several tasks where they are joined.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 
 from tiermart.llm.storage import checkpointed
 from tiermart.llm.text import BASE, BYTE_VALUES, mix, slices, span_names, text_bytes
+from tiermart.operators.skew import skew_safe_join
 
 #: Bytes that a repeated string has at least.
 LENGTH = 200
@@ -174,7 +176,8 @@ def _spans(pieces: DataFrame, texts: DataFrame, widths: Sequence[int]) -> DataFr
     else. The others are split to the next of `widths`; of equal ones one is enough.
     """
     cores = pieces.groupBy("core").agg(F.sum("held").alias("all"), F.min("name").alias("low"), F.max("name").alias("high")).where("all > 1")
-    pieces = checkpointed(pieces.join(cores.select("core", (F.col("low") != F.col("high")).alias("parts")), "core").drop("core"))
+    cores = cores.select(F.col("core").alias("of_core"), (F.col("low") != F.col("high")).alias("parts"))
+    pieces = checkpointed(skew_safe_join(pieces, cores, ["core"], ["of_core"], "inner").drop("core", "of_core"))
     first = F.min(F.struct("text_key", "start", "windows", "place")).alias("first")
     ranked = pieces.groupBy("name", "parts").agg(F.least(F.sum("held"), F.lit(2)).alias("held"), first)
     if widths:
@@ -183,7 +186,7 @@ def _spans(pieces: DataFrame, texts: DataFrame, widths: Sequence[int]) -> DataFr
     found = ranked.where("held > 1").select("name", whole.alias("spans"))
     if widths:
         asked = ranked.where("parts").select("first.*", "name", "held").groupBy("text_key").agg(F.collect_list(F.struct("start", "windows", "place", "name", "held")).alias("runs"))
-        one = texts.join(asked, "text_key").groupBy("text_key").agg(F.first("text").alias("text"), F.first("runs").alias("runs"))
+        one = texts.groupBy("text_key").agg(F.first("text").alias("text")).join(asked, "text_key")
         smaller = checkpointed(one.mapInArrow(_split(widths[0]), f"{RUNS}, held long, owner long, at int"))
         # What is repeated as a whole was only sent for the others to meet.
         inner = _spans(smaller, texts, widths[1:]).where("held = 1")
@@ -234,4 +237,5 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     spans = F.transform("spans", lambda span: F.struct((span.at + F.col("start")).alias("start"), span.windows.alias("windows")))
     by_text = found.dropDuplicates(["text_key", "start"]).groupBy("text_key").agg(F.flatten(F.collect_list(spans)).alias("spans"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    return texts.join(by_text, "text_key", "left").select("doc_id", "text", "spans").mapInArrow(_cleaned, schema)
+    joined = skew_safe_join(texts, by_text.withColumnRenamed("text_key", "of_text"), ["text_key"], ["of_text"], "left")
+    return joined.select("doc_id", "text", "spans").mapInArrow(_cleaned, schema)
