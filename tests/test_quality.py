@@ -14,7 +14,7 @@ from tiermart.operators.quality import (
     check_variance,
     raise_on_failure,
 )
-from tiermart.plans.checks import validation_rows
+from tiermart.plans.checks import validate_or_raise, validation_rows
 from tiermart.plans.model import model
 from tiermart.sources.schemas import RUN_HISTORY
 
@@ -74,5 +74,7 @@ def test_validation_stops_at_the_first_failed_check(spark, sf001):
     assert [r["check_name"] for r in rows] == ["no_duplicates"]
     with pytest.raises(CheckFailedError, match="no_duplicates"):
         raise_on_failure(rows)
+    with pytest.raises(CheckFailedError, match="no_duplicates"):
+        validate_or_raise(doubled, history)
     clean = validation_rows(mart.dropDuplicates(["customer_key"]), history)
     assert [r["check_name"] for r in clean] == ["no_duplicates"] and clean[0]["passed"] is True

@@ -26,15 +26,13 @@ def check_variance(spark: SparkSession, root: str, threshold: float = DRIFT_THRE
 def validation_rows(mart: DataFrame, history: DataFrame, threshold: float = DRIFT_THRESHOLD) -> list[Row]:
     """The uniqueness row, then, only if it passed, the drift rows (both evaluated now).
 
-    Both checks run in one job (they have no side effects); the drift rows are
-    dropped when the uniqueness check fails, which is the order the gate applies.
-    The rows are collected before the caller records anything, so the drift check
+    The drift check does not run after a failed uniqueness check. The rows are collected before the caller records anything, so the drift check
     can never compare a run with its own history row.
     """
-    unique = q.check_no_duplicates(mart, ["customer_key"])
-    rows = q.union_reports([unique, q.check_variance(mart, history, threshold)]).collect()
-    first, drift = rows[0], rows[1:]
-    return [first] if q.first_failure([first]) is not None else [first, *drift]
+    unique = q.check_no_duplicates(mart, ["customer_key"]).collect()
+    if q.first_failure(unique) is not None:
+        return unique
+    return unique + q.check_variance(mart, history, threshold).collect()
 
 
 def validate_dataset_rows(mart: DataFrame, history: DataFrame, threshold: float = DRIFT_THRESHOLD) -> DataFrame:

@@ -32,6 +32,8 @@ from tiermart.sources.versions import VersionedTable
 
 Check = Callable[[DataFrame], DataFrame]
 
+#: The raw tables of the customer and order model.
+MART_SOURCES = ("buyers", "purchase_orders", "order_lines", "nation_ref", "region_ref")
 SCHEDULED_RUN_TIME = datetime(2099, 1, 1, 0, 0)
 
 
@@ -57,34 +59,46 @@ def write_audit_publish(
 ) -> PublishOutcome:
     """Stage ``df`` as a version of ``run_id``, audit it, publish it and record the run.
 
-    A run id not later than every recorded one is rejected before anything is
-    written. ``metrics_of`` gives the history record of the staged version.
+    A run id not later than every recorded or published one is rejected before anything
+    is written, and so is the publication of a run during which another one published.
+    ``metrics_of`` gives the history record of a version. A run that stopped between its
+    publication and its record is recorded by the next run, from the version readers see.
     """
+    current = table.current()
     latest = history.latest_run_id()
+    stopped = current is not None and (latest is None or current.run_id > latest)
+    resumed = stopped and current.run_id == run_id
+    if stopped and not resumed:
+        _record(history, current.run_id, metrics_of(table.read_version(current.path)))
+        latest = current.run_id
     if latest is not None and run_id <= latest:
         return PublishOutcome(run_id, reason=f"run id {run_id} is not later than the latest run {latest}")
-    path = table.stage(df, run_id)
-    staged = table.read_version(path)
-    rows = q.union_reports([check(staged) for check in checks]).collect()
+    path = current.path if resumed else table.stage(df, run_id)
+    rows = q.union_reports([check(table.read_version(path)) for check in checks]).collect()
     out = PublishOutcome(run_id, rows=rows, version_path=path)
     failed = q.first_failure(rows)
     if failed is not None:
         out.reason = f"check {failed['check_name']} failed for {failed['subject']}"
         return out
     out.passed = True
-    record = json.dumps(metrics_of(staged))
-    out.published = table.publish(run_id, path)
-    out.already_published = not out.published and run_id in table.published_runs()
-    if not (out.published or out.already_published):
-        out.reason = "the run id could not be published"
-        return out
+    out.published = not resumed and table.publish(run_id, path, current.number if current else 0)
+    if not out.published:
+        current = table.current()
+        if current.run_id != run_id:
+            out.reason = f"run {current.run_id} was published during this run"
+            return out
+        out.already_published, out.version_path = True, current.path
+    out.recorded = _record(history, run_id, metrics_of(table.read_version(out.version_path)))
+    return out
+
+
+def _record(history: RunHistory, run_id: str, metrics: dict) -> bool:
+    """Record a run; False if another process has done so."""
     try:
-        if not history.contains(run_id):
-            history.append(run_id, record)
-            out.recorded = True
+        history.append(run_id, json.dumps(metrics))
     except DuplicateRunError:
-        pass
-    return out
+        return False
+    return True
 
 
 def mart_checks(history: DataFrame, threshold: float = DRIFT_THRESHOLD) -> list[Check]:
@@ -138,13 +152,29 @@ def scheduled_mart_publish(spark: SparkSession, root: str, when: datetime = SCHE
     return table.read_published(mart.schema)
 
 
+def published_mart_from_empty_history(spark: SparkSession, root: str) -> DataFrame:
+    """The mart of customers with a key, as published by the second run of a new store.
+
+    The first run has no baseline and sets it; the second must stay within the drift limit.
+    """
+    folder = new_run_folder(spark, "first-runs")
+    table, history = VersionedTable(spark, f"{folder}/mart"), RunHistory(spark, f"{folder}/history").create()
+    mart = model(spark, root).customer_outreach_metrics.filter(F.col("customer_key").isNotNull())
+    for hours in (0, 10):
+        run_id = format_run_id(SCHEDULED_RUN_TIME + timedelta(hours=hours))
+        write_audit_publish(mart, table, history, run_id, mart_checks(history.read()), mart_record)
+    return table.read_published(mart.schema)
+
+
 def outreach_mart(spark: SparkSession, root: str, history: DataFrame | None = None, strict: bool = False) -> DataFrame:
     """The command-line run: the validated mart, or nothing when a check fails.
 
     The mart is materialised once in the checkpoint folder, so the checks and the
-    returned rows read the same data. With ``strict`` a failed check raises.
+    returned rows read the same data. The schemas of all raw tables are checked first. With ``strict`` a failed check raises.
     """
     m = model(spark, root)
+    for name in MART_SOURCES:
+        m.sources.table(name)
     mart = cut_lineage(m.customer_outreach_metrics)
     rows = validation_rows(mart, history if history is not None else m.sources["run_metadata"])
     if strict:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,6 +20,14 @@ from pyspark.sql.types import StructType
 from tiermart.sources.storage import create_exclusive, list_file_names, read_text
 
 
+class Publication(NamedTuple):
+    """A published version: its place in the sequence, the run that made it and its folder."""
+
+    number: int
+    run_id: str
+    path: str
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -33,28 +42,28 @@ class VersionedTable:
     def read_version(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
 
-    def publish(self, run_id: str, path: str) -> bool:
-        """Point readers at ``path`` for ``run_id``; False if ``run_id`` was already published."""
-        record = json.dumps({"run_id": run_id, "path": path}).encode("utf-8")
-        return create_exclusive(self.spark, f"{self.folder}/published/{run_id}.json", record)
+    def publish(self, run_id: str, path: str, after: int = 0) -> bool:
+        """Point readers at ``path``, as the publication that follows number ``after``.
 
-    def published_runs(self) -> list[str]:
-        return [n[: -len(".json")] for n in list_file_names(self.spark, f"{self.folder}/published") if n.endswith(".json")]
+        False if another run has published since then.
+        """
+        record = json.dumps({"run_id": run_id, "path": path}).encode("utf-8")
+        return create_exclusive(self.spark, f"{self.folder}/published/{after + 1:012d}.json", record)
 
-    def published_path(self) -> tuple[str, str] | None:
-        runs = self.published_runs()
-        if not runs:
+    def current(self) -> Publication | None:
+        """The latest publication, which readers see."""
+        names = [n for n in list_file_names(self.spark, f"{self.folder}/published") if n.endswith(".json")]
+        if not names:
             return None
-        latest = max(runs)
-        record = json.loads(read_text(self.spark, f"{self.folder}/published/{latest}.json"))
-        return latest, record["path"]
+        record = json.loads(read_text(self.spark, f"{self.folder}/published/{max(names)}"))
+        return Publication(int(max(names)[: -len(".json")]), record["run_id"], record["path"])
 
     def read_published(self, schema: StructType) -> DataFrame:
         """The published version, or an empty frame of ``schema`` when nothing is published."""
-        current = self.published_path()
+        current = self.current()
         if current is None:
             return self.spark.createDataFrame([], schema)
-        return self.read_version(current[1])
+        return self.read_version(current.path)
 
 
 def _version_id() -> str:
