@@ -156,6 +156,7 @@ def published_mart_from_empty_history(spark: SparkSession, root: str) -> DataFra
     """The mart of customers with a key, as published by the second run of a new store.
 
     The first run has no baseline and sets it; the second must stay within the drift limit.
+    Where buyers repeat a key with different names, the audit fails and there are no rows.
     """
     folder = new_run_folder(spark, "first-runs")
     table, history = VersionedTable(spark, f"{folder}/mart"), RunHistory(spark, f"{folder}/history").create()
