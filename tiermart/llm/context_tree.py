@@ -98,6 +98,22 @@ def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - np.log(np.pi)
 
 
+def _decisions(strings: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The binary decisions that lead to the last bytes of sorted strings, and the zeros and ones seen at each."""
+    symbol, context = strings & np.uint64(255), strings >> np.uint64(8) << np.uint64(8)
+    nodes, counts = [], []
+    for k in range(8):
+        # Sorted strings give sorted decisions, so equal ones stand together.
+        keys = context | np.uint64(1 << k) | (symbol >> np.uint64(8 - k))
+        first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        one = (symbol >> np.uint64(7 - k) & np.uint64(1)).astype(np.int64)
+        nodes.append(keys[first])
+        counts.append(np.stack([np.add.reduceat(n * (1 - one), first), np.add.reduceat(n * one, first)]))
+    found = np.concatenate(nodes)
+    order = np.argsort(found)
+    return found[order], np.concatenate(counts, axis=1)[:, order].astype(float)
+
+
 class ContextTree(NamedTuple):
     """For each depth the decisions seen there, and the probability of a one if no deeper context is known."""
 
@@ -108,16 +124,8 @@ class ContextTree(NamedTuple):
 
     @classmethod
     def build(cls, tables: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-        """From (strings, counts) for each depth; a string's shorter ones must be in the table before."""
-        nodes, counts = [], []
-        for strings, n in tables:
-            symbol, context = strings & np.uint64(255), strings >> np.uint64(8) << np.uint64(8)
-            keys = [context | np.uint64(1 << k) | (symbol >> np.uint64(8 - k)) for k in range(8)]
-            bits = [(symbol >> np.uint64(7 - k)) & np.uint64(1) for k in range(8)]
-            found, place = np.unique(np.concatenate(keys or [strings]), return_inverse=True)
-            one, weight = np.concatenate(bits), np.tile(n, 8)
-            nodes.append(found)
-            counts.append(np.stack([np.bincount(place, weight * (one == b), len(found)) for b in (0, 1)]))
+        """From sorted (strings, counts) for each depth; a string's shorter ones must be in the table before."""
+        nodes, counts = map(list, zip(*(_decisions(strings, n) for strings, n in tables), strict=True))
         weights, rests, above = [np.zeros(0)] * len(nodes), list(counts), np.zeros(0)
         for d in reversed(range(len(nodes))):
             own = _estimate(*counts[d])
