@@ -29,7 +29,7 @@ WORD_BINS = 4096
 #: Fewest words for judging the common words, and the greatest distances.
 WORDS_JUDGED = 50
 CLASS_LIMIT, WORD_LIMIT = 0.28, 0.25
-#: Reference texts that a language needs; texts of rarer ones are held against the nearest reference.
+#: Reference texts that a language needs; texts of rarer ones are judged by the base rules alone.
 REFERENCE_TEXTS = 20
 
 #: Lower case, capitals, digits, spaces, line breaks, punctuation, symbols, controls, then characters of 2, 3 and 4 bytes.
@@ -146,9 +146,9 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
     """Add the counts, `base_failed`, both distances and `kept` to `documents` (text, lang).
 
     Rows and their other columns stay as they are; columns of the added names are replaced.
-    Null and empty texts have no words and fail the base rules. A text whose language is null
-    or rare is held against the nearest reference. Without any reference the distances
-    are null and the base rules decide alone.
+    Null and empty texts have no words and fail the base rules. A text is only held against
+    the reference of its own language, or the nearest one if its language is null. Without
+    such a reference the distances are null and the base rules decide alone.
     """
     references = language_references(documents)
     added = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, class_distance double, word_distance double, kept boolean"
@@ -168,7 +168,7 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
                 # What the length alone brings, in squared distance.
                 own[1] = np.sqrt(np.maximum(0, own[1] ** 2 - len(common) / (8 * np.log(2) * np.maximum(1, got.n_words))))
                 known = np.array([x == language for x in languages])
-                open_to_all = np.array([x not in references for x in languages])
+                open_to_all = np.array([x is None for x in languages])
                 best = np.where(known | (open_to_all & (own.sum(axis=0) < best.sum(axis=0))), own, best)
             near = (best[0] <= CLASS_LIMIT) & ((best[1] <= WORD_LIMIT) | (got.n_words < WORDS_JUDGED))
             verdict = ~got.base_failed & (near | np.isinf(best[0]))
