@@ -6,7 +6,8 @@ neighbours selects its least line name, which guarantees that two texts with a r
 length in common have selected the same line in it. Selected lines are joined across the
 corpus; one that no other text has selected is done. At the others the match is
 extended to both sides: every window around the line is named by its content, and the name's
-first place in the corpus keeps its lines. Later places lose theirs.
+first place in the corpus keeps its lines. Later places lose theirs. A long line is a passage
+by itself: it is also a window of its own, whatever its neighbours are.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from tiermart.operators.skew import skew_safe_join
 
 #: Neighbouring lines (or marks) that a repeated run has at least, and words in them.
 WINDOW, MIN_WORDS = 2, 5
+#: Words that make a single line a run.
+LONG_LINE = 50
 #: The marks have the greatest names, so that no window selects them before a line.
 START, END = np.uint64(2**64 - 2), np.uint64(2**64 - 1)
 
@@ -45,28 +48,33 @@ def _selected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         options = np.stack([names[i : i + size] for i in range(WINDOW)])
         least = options.argmin(axis=0) + np.arange(size)
         enough = np.sum([counts[i : i + size] for i in range(WINDOW)], axis=0) >= MIN_WORDS
-        chosen = np.flatnonzero((row[:size] == row[WINDOW - 1 :]) & enough)
+        chosen, long = np.flatnonzero((row[:size] == row[WINDOW - 1 :]) & enough), np.flatnonzero(counts >= LONG_LINE)
         if not len(chosen):
             continue
-        begins = np.flatnonzero(np.append(True, np.diff(least[chosen]) != 0))
+        line, at = np.append(least[chosen], long), np.append(chosen, long)
+        named = np.append(sequence_names(names, WINDOW)[chosen], sequence_names(names, 1)[long])
+        width = np.repeat([WINDOW, 1], [len(chosen), len(long)]).astype(np.int32)
+        order = np.argsort(line, kind="stable")
+        line, at, named, width = line[order], at[order], named[order], width[order]
+        begins = np.flatnonzero(np.append(True, np.diff(line) != 0))
         windows = pa.StructArray.from_arrays(
-            [pa.array((chosen - first[row[chosen]]).astype(np.int32)), pa.array(sequence_names(names, WINDOW)[chosen].view(np.int64))], names=["at", "name"]
+            [pa.array((at - first[row[at]]).astype(np.int32)), pa.array(width), pa.array(named.view(np.int64))], names=["at", "width", "name"]
         )
-        own = pa.array(row[chosen[begins]])
+        own = pa.array(row[line[begins]])
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id").take(own),
                 batch.column("text_key").take(own),
-                pa.array(names[least[chosen[begins]]].view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(np.append(begins, len(chosen)).astype(np.int32)), windows),
+                pa.array(names[line[begins]].view(np.int64)),
+                pa.ListArray.from_arrays(pa.array(np.append(begins, len(line)).astype(np.int32)), windows),
             ],
             names=["doc_id", "text_key", "line", "windows"],
         )
 
 
-def _without(text: str, windows: list[int]) -> str:
+def _without(text: str, windows: list[dict[str, int]]) -> str:
     """The text without the lines that the windows cover."""
-    covered = {at + i for at in windows for i in range(WINDOW)}
+    covered = {window["at"] + i for window in windows for i in range(window["width"])}
     kept, place = [], 0
     for line in text.split("\n"):
         # The separators of words are the ASCII ones only.
@@ -82,20 +90,20 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
 
     A line goes if it lies in `WINDOW` neighbouring lines, with `MIN_WORDS` words or more,
     that also stand earlier in the corpus: in a text of smaller doc_id, or further up in
-    the same text. The start and the end of a text count as neighbours. Rows are never
+    the same text. A line of `LONG_LINE` words or more goes if it stands earlier itself. The start and the end of a text count as neighbours. Rows are never
     dropped: a text that repeats others throughout becomes empty or keeps its blank lines.
     Null texts stay null. Repeated rows (same id and text) are one text here and keep the
     same lines. `removed_lines` tells how many went. Other columns are carried along.
     """
     keyed = documents.drop("removed_lines").withColumn("text_key", F.xxhash64("text"))
-    windows = "array<struct<at: int, name: long>>"
+    windows = "array<struct<at: int, width: int, name: long>>"
     selected = checkpointed(keyed.select("doc_id", "text_key", "text").mapInArrow(_selected, f"doc_id long, text_key long, line long, windows {windows}"))
     met = selected.groupBy("line").agg(F.count("*").alias("met")).where("met > 1").select(F.col("line").alias("of_line"))
     extended = checkpointed(skew_safe_join(selected, met, ["line"], ["of_line"], "inner").select("doc_id", "text_key", F.inline("windows")))
     place = F.struct("doc_id", "text_key", "at")
     firsts = extended.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select(F.col("name").alias("of_name"), "first")
     later = skew_safe_join(extended, firsts, ["name"], ["of_name"], "inner").where(~place.eqNullSafe(F.col("first")))
-    by_text = later.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text")).agg(F.collect_set("at").alias("repeated"))
+    by_text = later.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text")).agg(F.collect_set(F.struct("at", "width")).alias("repeated"))
     joined = keyed.join(by_text, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text")), "left")
     names = [c for c in documents.columns if c != "removed_lines"]
     joined = joined.select(*(F.col(f"`{c}`") for c in names), "repeated")
