@@ -10,7 +10,9 @@ again, so no document is taken more than `MOST` times.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
+from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,8 +25,8 @@ from tiermart.llm.text import per_row, slices, text_bytes, words
 WEIGHTS = (5, 2, 1)
 #: Words of the mix for each word of the corpus, and of a source for each of its own.
 SHARE, MOST = 1.5, 2
-#: The mix has this many blocks for each source at least, so that rounding stays small.
-BLOCKS_PER_SOURCE = 2000
+#: Blocks of the source with the smallest target, so that rounding stays small for every source.
+LEAST_BLOCKS = 2000
 SHARDS = 8
 
 
@@ -64,15 +66,30 @@ def target_sizes(sizes: dict[str | None, int]) -> dict[str | None, float]:
 
 def apportion(targets: dict[str | None, float], blocks: int, shards: int) -> list[dict[str | None, int]]:
     """Whole blocks of each source for every shard, each block to the highest quotient."""
-    order = {s: i for i, s in enumerate(targets)}
-    queue = [(-t, order[s], s, 1) for s, t in targets.items() if t > 0]
+    ends = [_first_blocks(targets, -(-blocks * (s + 1) // shards)) for s in range(shards)]
+    return [{s: end[s] - start[s] for s in targets} for start, end in zip([dict.fromkeys(targets, 0), *ends], ends)]
+
+
+def _first_blocks(targets: dict[str | None, float], blocks: int) -> dict[str | None, int]:
+    """How many of the first `blocks` blocks each source gets.
+
+    Targets rounded by one common divisor are what the highest quotients give. The divisor
+    leaves no more blocks open than there are sources; these are dealt one by one.
+    """
+    exact = [Fraction(t) for t in targets.values()]
+    given, rounded = [0] * len(exact), blocks - Fraction(len(exact), 2)
+    total = sum(exact)
+    if not total:
+        return dict.fromkeys(targets, 0)
+    if rounded > 0:
+        given = [math.floor(t * rounded / total + Fraction(1, 2)) for t in exact]
+    queue = [(-t / (2 * n + 1), i) for i, (t, n) in enumerate(zip(exact, given, strict=True)) if t > 0]
     heapq.heapify(queue)
-    quotas: list[dict[str | None, int]] = [dict.fromkeys(targets, 0) for _ in range(shards)]
-    for n in range(blocks if queue else 0):
-        _, i, source, divisor = queue[0]
-        heapq.heapreplace(queue, (-targets[source] / (divisor + 2), i, source, divisor + 2))
-        quotas[n * shards // blocks][source] += 1
-    return quotas
+    for _ in range(blocks - sum(given)):
+        i = queue[0][1]
+        given[i] += 1
+        heapq.heapreplace(queue, (-exact[i] / (2 * given[i] + 1), i))
+    return dict(zip(targets, given, strict=True))
 
 
 def mix_sources(documents: DataFrame, seed: int = 1, shards: int = SHARDS) -> DataFrame:
@@ -89,13 +106,14 @@ def mix_sources(documents: DataFrame, seed: int = 1, shards: int = SHARDS) -> Da
     sizes = {s: n for s, (n, _) in totals.items()}
     targets = target_sizes(sizes)
     wanted = sum(targets.values())
-    blocks = max(1, min(int(wanted), BLOCKS_PER_SOURCE * len(targets)))
+    smallest = min((t for t in targets.values() if t > 0), default=1)
+    blocks = max(1, min(int(wanted), math.ceil(LEAST_BLOCKS * wanted / smallest)))
     quotas = apportion(targets, blocks, shards)
     plan = [
         (s, sizes[s], targets[s], min(MOST * sizes[s], round(sum(q[s] for q in quotas) * wanted / blocks)), [q[s] for q in quotas])
         for s in targets
     ]
-    plans = documents.sparkSession.createDataFrame(plan, "of_source string, source_size long, target double, quota long, source_blocks array<int>")
+    plans = documents.sparkSession.createDataFrame(plan, "of_source string, source_size long, target double, quota long, source_blocks array<long>")
     lanes = 1 + max((rows for _, rows in totals.values()), default=0) // LANE_ROWS
     lined = running_start(sized, "source", "key", ["doc_id", "size"], "size", lanes)
     # Every full round takes the whole document; the last takes what lies before its end.
