@@ -102,10 +102,11 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _confirm(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of classes whose full sets are similar enough."""
-    # The same text may come with several rows of one id; the links are made distinct later.
-    keys = classes.select("class", "text_of.*")
+    keys = classes.select("class", "text_key")
     needed = pairs.select(F.col("a").alias("class")).union(pairs.select(F.col("b").alias("class"))).distinct()
-    found = checkpointed(texts.join(keys.join(needed, "class"), ["doc_id", "text_key"]).select("class", "text"))
+    # Copies are combined before the shuffle, so a text that very many rows repeat fills no task.
+    single = texts.groupBy("text_key").agg(F.first("text").alias("text"))
+    found = checkpointed(single.join(keys.join(needed, "class"), "text_key").select("class", "text"))
     return (
         pairs.join(found.select(F.col("class").alias("a"), F.col("text").alias("text_a")), "a")
         .join(found.select(F.col("class").alias("b"), F.col("text").alias("text_b")), "b")
@@ -193,7 +194,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     classes = checkpointed(
         signed.where("class is not null")
         .groupBy("class")
-        .agg(F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "text_key")).alias("text_of"), F.first("signature").alias("signature"), F.first("long").alias("long"))
+        .agg(F.min("doc_id").alias("least"), F.min("text_key").alias("text_key"), F.first("signature").alias("signature"), F.first("long").alias("long"))
     )
     posts = checkpointed(_posted(classes))
     hubs = posts.groupBy("value").agg(F.max(F.struct("held_by", "class"))["class"].alias("b"))
