@@ -189,6 +189,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     rows of their own; a null id is a component of its own unless it is linked to another.
     `text_key` is the row's xxhash64(text). Other columns are not looked at.
     """
+    return _labelled(documents).drop("label")
+
+
+def _labelled(documents: DataFrame) -> DataFrame:
+    """The columns of `near_duplicates`, and `label`: the component's own name, null without words."""
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     signed = checkpointed(texts.mapInArrow(_signed, "doc_id long, text_key long, n_shingles long, class binary, signature array<long>, long binary"))
     classes = checkpointed(
@@ -215,21 +220,23 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     named = classes.select("class", "least").join(labels.withColumnRenamed("node", "class"), "class", "left")
     label = F.coalesce("label", "class")
     smallest = named.groupBy(label.alias("label")).agg(F.min("least").alias("component_id"))
-    component = named.select("class", label.alias("label")).join(smallest, "label").select("class", "component_id")
+    component = named.select("class", label.alias("label")).join(smallest, "label").select("class", "label", "component_id")
     out = signed.select("doc_id", "n_shingles", "class", "text_key").join(component, "class", "left")
-    out = out.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_key")
-    return out.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_key")
+    out = out.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_key", "label")
+    return out.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_key", "label")
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
     """The rows of `documents` (doc_id, text) that stand for their component, one for each.
 
-    Rows without words are components of their own and stay, but a row that repeats another's
-    id and text goes.
+    That is the row with the smallest id; one without an id only stands for a component
+    that has none. Unrelated texts all stay, even if they share an id or have none. Rows without
+    words are components of their own and stay, but a row that repeats another's id and text goes.
     """
-    same = F.struct("doc_id", "text_key")
-    found = near_duplicates(documents).where("kept").groupBy("component_id", F.col("n_shingles") == 0, F.when(F.col("n_shingles") == 0, F.col("text_key"))).agg(F.min(same).alias("row"))
-    chosen = found.select(F.col("row.doc_id").alias("kept_id"), F.col("row.text_key").alias("kept_key")).distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("row")
+    wordless = F.when(F.col("label").isNull(), F.struct("doc_id", "text_key"))
+    found = _labelled(documents).groupBy("label", wordless.alias("wordless")).agg(first)
+    chosen = found.select(F.col("row.doc_id").alias("kept_id"), F.col("row.text_key").alias("kept_key"))
     keyed = documents.withColumn("text_key", F.xxhash64("text"))
     joined = keyed.join(chosen, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key")))
     return joined.dropDuplicates(["kept_id", "kept_key"]).select(*documents.columns)
