@@ -5,14 +5,15 @@ Each byte is eight binary decisions. A decision is predicted in the context of t
 texts, and context-tree weighting mixes the depths by how well each has coded them. The sum of
 the logarithms is the code length of the text.
 
-Spark counts all byte strings of DEPTH + 1 bytes in the training texts. The model keeps the
-most frequent ones of each length, `KEPT` at most, which bounds what is sent to the
-executors whatever the size of the corpus; what a context saw after rarer bytes is one
-shared branch below it, so every count takes part.
-
-A plain word-frequency score is given beside it. Word counts are exact and never gathered in
-one place: texts are handled in bundles, each bundle asks for its distinct words once, and
-the questions are dealt evenly by word.
+Spark counts all byte strings of DEPTH + 1 bytes in the training texts, and every one takes
+part. The tree is never gathered in one place: only its top, the contexts of up to `TOP`
+bytes, is one table, whose size the number of possible contexts bounds. The branches below
+lie in blocks. Each first reports its weight to the top, and later continues the
+top's mixture down to its own contexts.
+
+A plain word-frequency score is given beside it, from exact word counts. Texts are handled in
+bundles: each bundle asks for its distinct words and byte strings once, and the questions are
+dealt to the blocks by word and by context.
 """
 
 from __future__ import annotations
@@ -29,10 +30,12 @@ from tiermart.llm.storage import checkpointed
 from tiermart.llm.text import LOWER, per_row, slices, span_names, text_bytes, words
 
 DEPTH = 5
-#: Strings of each length that the model keeps, at most.
-KEPT = 1 << 19
+#: Length of the contexts that form the top of the tree.
+TOP = 2
 #: Bytes of text in a bundle, about.
-BUNDLE = 8_000_000
+BUNDLE = 16_000_000
+#: Spreads neighbouring contexts over the blocks.
+SPREAD = 0x9E3779B1
 #: Before and after a text; no UTF-8 text holds these bytes.
 BEGIN, END = 0xFE, 0xFF
 
@@ -114,40 +117,54 @@ def _decisions(strings: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return found[order], np.concatenate(counts, axis=1)[:, order].astype(float)
 
 
+def _weights(nodes: list[np.ndarray], counts: list[np.ndarray], first: int, below: np.ndarray | None) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each decision's own share in its mixture with what lies below it, and the log probabilities at depth `first`.
+
+    `below` has the log probability below each of the deepest decisions, if anything is.
+    """
+    weights: list[np.ndarray] = []
+    total = np.zeros(0)
+    for i in reversed(range(len(nodes))):
+        own = _estimate(*counts[i])
+        total = own if below is None else np.logaddexp(own, below) - np.log(2)
+        weights.insert(0, np.ones(len(own)) if below is None else np.exp(own - np.log(2) - total))
+        if i:
+            below = np.bincount(np.searchsorted(nodes[i - 1], nodes[i] & _mask(first + i - 1)), total, len(nodes[i - 1]))
+    return weights, total
+
+
 class ContextTree(NamedTuple):
-    """For each depth the decisions seen there, and the probability of a one if no deeper context is known."""
+    """For each depth the decisions seen there, and the probability of a one if no deeper context is known.
+
+    `so_far` and `left` are what the mixture has given at the deepest decisions, and what is left of it.
+    """
 
     nodes: list[np.ndarray]
     ones: list[np.ndarray]
-    strings: np.ndarray
-    logs: np.ndarray
+    so_far: np.ndarray
+    left: np.ndarray
 
     @classmethod
-    def build(cls, tables: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-        """From sorted (strings, counts) for each depth; a string's shorter ones must be in the table before."""
+    def build(cls, tables: list[tuple[np.ndarray, np.ndarray]], top: ContextTree | None = None) -> ContextTree:
+        """From sorted (strings, counts) for each depth, from the first one below `top` on."""
         nodes, counts = map(list, zip(*(_decisions(strings, n) for strings, n in tables), strict=True))
-        weights, rests, above = [np.zeros(0)] * len(nodes), list(counts), np.zeros(0)
-        for d in reversed(range(len(nodes))):
-            own = _estimate(*counts[d])
-            total = own
-            if d + 1 < len(nodes):
-                parent = np.searchsorted(nodes[d], nodes[d + 1] & _mask(d))
-                # What was seen after rarer bytes is one more branch.
-                rests[d] = counts[d] - np.stack([np.bincount(parent, c, len(nodes[d])) for c in counts[d + 1]])
-                branches = np.bincount(parent, above, len(nodes[d])) + _estimate(*rests[d])
-                total = np.logaddexp(own, branches) - np.log(2)
-                weights[d] = np.exp(own - np.log(2) - total)
-            else:
-                weights[d] = np.ones(len(own))
-            above = total
-        ones, so_far, left = [], np.zeros(1), np.ones(1)
-        for d, (zero, one) in enumerate(counts):
-            parent = np.searchsorted(nodes[d - 1], nodes[d] & _mask(d - 1)) if d else np.zeros(len(zero), int)
-            so_far = so_far[parent] + left[parent] * weights[d] * (one + 0.5) / (zero + one + 1)
-            left = left[parent] * (1 - weights[d])
-            ones.append(so_far + left * (rests[d][1] + 0.5) / (rests[d].sum(axis=0) + 1))
-        tree = cls(nodes, ones, np.zeros(0, np.uint64), np.zeros(0))
-        return tree._replace(strings=tables[-1][0], logs=tree._decide(tables[-1][0]))
+        return cls.mixed(nodes, counts, None, top)
+
+    @classmethod
+    def mixed(cls, nodes: list[np.ndarray], counts: list[np.ndarray], below: np.ndarray | None, top: ContextTree | None) -> ContextTree:
+        """From the sorted decisions of each depth and their zeros and ones; see `_weights` for `below`."""
+        all_nodes, ones = (list(top.nodes), list(top.ones)) if top else ([], [])
+        so_far, left = (top.so_far, top.left) if top else (np.zeros(1), np.ones(1))
+        weights, _ = _weights(nodes, counts, len(all_nodes), below)
+        for found, (zero, one), weight in zip(nodes, counts, weights, strict=True):
+            depth = len(all_nodes)
+            parent = np.searchsorted(all_nodes[-1], found & _mask(depth - 1)) if depth else np.zeros(len(found), int)
+            so_far = so_far[parent] + left[parent] * weight * (one + 0.5) / (zero + one + 1)
+            left = left[parent] * (1 - weight)
+            all_nodes.append(found)
+            # Nothing was seen in a deeper context that is not known, so it makes both bits even.
+            ones.append(so_far + left / 2)
+        return cls(all_nodes, ones, so_far, left)
 
     def _decide(self, strings: np.ndarray) -> np.ndarray:
         """log10 probability of each string's last byte after the others, bit by bit."""
@@ -167,38 +184,52 @@ class ContextTree(NamedTuple):
             total += np.log10(np.where(bit == 1, one, 1 - one))
         return total
 
-    def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """log10 probability of each text, its end included."""
-        strings, rows = byte_strings(data, offsets)
-        kinds, place = np.unique(strings, return_inverse=True)
-        logs = np.zeros(len(kinds))
-        at = np.minimum(np.searchsorted(self.strings, kinds), max(0, len(self.strings) - 1))
-        known = self.strings[at] == kinds if len(self.strings) else np.zeros(len(kinds), bool)
-        logs[known] = self.logs[at[known]]
-        logs[~known] = self._decide(kinds[~known])
-        return np.bincount(rows, logs[place], len(offsets) - 1)
-
-
-def train(texts: DataFrame, kept: int = KEPT) -> ContextTree:
-    """Fit the model to all `text` of `texts`; without any, every bit is even."""
-    deepest = checkpointed(texts.select("text").mapInArrow(_string_counts, "string long, n long").groupBy("string").agg(F.sum("n").alias("n")))
-    tables, least = [], 1
-    for depth in range(DEPTH + 1):
-        mask = F.lit((1 << 8 * (depth + 1)) - 1)
-        counted = deepest.groupBy(F.col("string").bitwiseAND(mask).alias("string")).agg(F.sum("n").alias("n"))
-        # Eight steps for each doubling of the count: the table of sizes stays short.
-        step = F.floor(F.log2("n") * 8).cast("int")
-        above, steps = 0, sorted(counted.groupBy(step.alias("step")).count().collect(), reverse=True)
-        for row in steps:
-            above += row["count"]
-            if above > kept:
-                least = max(least, int(np.ceil(2 ** ((row["step"] + 1) / 8))))
-                break
-        found = counted.where(F.col("n") >= least).toArrow()
-        strings, n = (found.column(c).to_numpy() for c in ("string", "n"))
-        order = np.argsort(strings.view(np.uint64))
-        tables.append((strings.view(np.uint64)[order], n[order]))
-    return ContextTree.build(tables)
+
+def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys in order, and the sums of the values for each."""
+    kinds, place = np.unique(keys, return_inverse=True)
+    return kinds, *(np.bincount(place, v, len(kinds)) for v in values)
+
+
+def _branch_tables(counted: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sorted strings and their counts for each depth below the top."""
+    strings, n = counted.column("string").to_numpy().view(np.uint64), counted.column("n").to_numpy()
+    tables = [_sums(strings & _mask(depth), n) for depth in range(TOP + 1, DEPTH + 1)]
+    return [(kinds, total.astype(np.int64)) for kinds, total in tables]
+
+
+def _branch_weights(counted: pa.Table) -> pa.Table:
+    """For the top's deepest decisions, the zeros, ones and log probability in the branches of one block."""
+    nodes, counts = map(list, zip(*(_decisions(*table) for table in _branch_tables(counted)), strict=True))
+    _, total = _weights(nodes, counts, TOP + 1, None)
+    found, *sums = _sums(nodes[0] & _mask(TOP), *counts[0], total)
+    return pa.table([pa.array(found.view(np.int64)), *map(pa.array, sums)], names=["node", "zeros", "ones", "below"])
+
+
+def _block_of(strings: np.ndarray, blocks: int) -> np.ndarray:
+    """The block of each string's branch, by the TOP + 1 bytes before the last; `_block_column` is the same."""
+    context = (strings >> np.uint64(8)) & _mask(TOP)
+    return ((context * np.uint64(SPREAD) >> np.uint64(16)) % np.uint64(blocks)).astype(np.int64)
+
+
+def _block_column(blocks: int) -> Column:
+    context = F.shiftright("string", 8).bitwiseAND(F.lit(int(_mask(TOP))))
+    return F.shiftright(context * F.lit(SPREAD), 16) % F.lit(blocks).cast("long")
+
+
+def string_counts(texts: DataFrame, blocks: int) -> DataFrame:
+    """(string, n, block) for every byte string in the `text` of `texts`."""
+    counted = texts.select("text").mapInArrow(_string_counts, "string long, n long").groupBy("string").agg(F.sum("n").alias("n"))
+    return checkpointed(counted.withColumn("block", _block_column(blocks)))
+
+
+def top_of_tree(counted: DataFrame) -> ContextTree:
+    """The contexts of up to TOP bytes, weighed against all branches below; without any, every bit is even."""
+    reported = counted.groupBy("block").applyInArrow(_branch_weights, "node long, zeros double, ones double, below double")
+    table = reported.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).toArrow()
+    deepest, *sums = (table.column(c).to_numpy() for c in ("node", "zeros", "ones", "below"))
+    levels = [_sums(deepest.view(np.uint64) & _mask(depth), *sums) for depth in range(TOP + 1)]
+    return ContextTree.mixed([level[0] for level in levels], [np.stack(level[1:3]) for level in levels], levels[-1][3], None)
 
 
 def _token_names(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -208,51 +239,67 @@ def _token_names(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return span_names(data, spans.start, spans.end), spans.row, data, offsets
 
 
+def _dealt(kinds: np.ndarray, block: np.ndarray, blocks: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The places of `kinds` ordered by block, and the same cut into blocks."""
+    order = np.argsort(block, kind="stable")
+    return order, np.split(order, np.searchsorted(block[order], np.arange(1, blocks)))
+
+
+def _word_block(kinds: np.ndarray, blocks: int) -> np.ndarray:
+    return (kinds % np.uint64(blocks)).astype(np.int64)
+
+
 def _questions(bundles: int):
-    """Each bundle's distinct words and their number in its training texts, dealt by word."""
+    """Each bundle's distinct words, their number in its training texts, and its distinct byte strings, dealt to blocks."""
 
     def ask(bundle: pa.Table) -> pa.Table:
-        names, trained = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
+        names, trained, strings = [np.zeros(0, np.uint64)], [np.zeros(0, bool)], []
         for part in slices(bundle.to_batches(), "text"):
-            found, row, _, _ = _token_names(part.column("text"))
+            found, row, data, offsets = _token_names(part.column("text"))
             names.append(found)
             trained.append(~part.column("held_out").to_numpy(zero_copy_only=False)[row])
-        kinds, place = np.unique(np.concatenate(names), return_inverse=True)
-        counts = np.bincount(place, np.concatenate(trained), len(kinds)).astype(np.int64)
-        block = (kinds % np.uint64(bundles)).astype(np.int64)
-        order = np.argsort(block, kind="stable")
-        cuts = np.searchsorted(block[order], np.arange(bundles + 1))
-        full = np.flatnonzero(np.diff(cuts))
-        parts = [order[cuts[b] : cuts[b + 1]] for b in full]
+            strings.append(np.unique(byte_strings(data, offsets)[0]))
+        kinds, counts = _sums(np.concatenate(names), np.concatenate(trained))
+        counts, strings = counts.astype(np.int64), np.unique(np.concatenate(strings))
+        _, by_word = _dealt(kinds, _word_block(kinds, bundles), bundles)
+        _, by_context = _dealt(strings, _block_of(strings, bundles), bundles)
         return pa.table(
             {
-                "bundle": pa.array([bundle.column("bundle")[0].as_py()] * len(full), pa.int64()),
-                "block": pa.array(full, pa.int64()),
-                "names": pa.array([kinds[p].tobytes() for p in parts], pa.binary()),
-                "counts": pa.array([counts[p].tobytes() for p in parts], pa.binary()),
+                "bundle": pa.array([bundle.column("bundle")[0].as_py()] * bundles, pa.int64()),
+                "block": pa.array(range(bundles), pa.int64()),
+                "names": pa.array([kinds[p].tobytes() for p in by_word], pa.binary()),
+                "counts": pa.array([counts[p].tobytes() for p in by_word], pa.binary()),
+                "strings": pa.array([strings[p].tobytes() for p in by_context], pa.binary()),
             }
         )
 
     return ask
 
 
-def _answers(block: pa.Table) -> pa.Table:
-    """The corpus counts of the words that each bundle asked for, in the order it asked."""
-    names = [np.frombuffer(x, np.uint64) for x in block.column("names").to_pylist()]
-    counts = np.concatenate([np.frombuffer(x, np.int64) for x in block.column("counts").to_pylist()])
-    kinds, place = np.unique(np.concatenate(names), return_inverse=True)
-    total = np.bincount(place, counts, len(kinds)).astype(np.int64)
-    found = np.split(total[place], np.cumsum([len(x) for x in names])[:-1])
-    first = np.arange(len(names)) == 0
-    return pa.table(
-        {
-            "bundle": block.column("bundle"),
-            "block": block.column("block"),
-            "counts": pa.array([x.tobytes() for x in found], pa.binary()),
-            "known": pa.array(first * int((total > 0).sum())),
-            "tokens": pa.array(first * int(total.sum())),
-        }
-    )
+def _answers(top):
+    """For each bundle, in the order it asked: the corpus counts of its words and the log10 probabilities of its strings."""
+
+    def answer(block: pa.Table, counted: pa.Table) -> pa.Table:
+        names, strings = ([np.frombuffer(x, np.uint64) for x in block.column(c).to_pylist()] for c in ("names", "strings"))
+        counts = np.concatenate([np.frombuffer(x, np.int64) for x in block.column("counts").to_pylist()])
+        kinds, place = np.unique(np.concatenate(names), return_inverse=True)
+        total = np.bincount(place, counts, len(kinds)).astype(np.int64)
+        found = np.split(total[place], np.cumsum([len(x) for x in names])[:-1])
+        asked = np.unique(np.concatenate(strings))
+        logs = ContextTree.build(_branch_tables(counted), top.value)._decide(asked).astype(np.float32)
+        first = np.arange(len(names)) == 0
+        return pa.table(
+            {
+                "bundle": block.column("bundle"),
+                "block": block.column("block"),
+                "counts": pa.array([x.tobytes() for x in found], pa.binary()),
+                "logs": pa.array([logs[np.searchsorted(asked, x)].tobytes() for x in strings], pa.binary()),
+                "known": pa.array(first * int((total > 0).sum())),
+                "tokens": pa.array(first * int(total.sum())),
+            }
+        )
+
+    return answer
 
 
 def held_out(column: str = "doc_id") -> Column:
@@ -272,28 +319,35 @@ def score_texts(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text", held_out().alias("held_out"))
     size = texts.agg(F.sum(F.octet_length("text")).alias("size"), F.sum((~F.col("held_out")).cast("long")).alias("ends")).first()
     bundles, ends = 1 + (size["size"] or 0) // BUNDLE, size["ends"] or 0
-    tree = documents.sparkSession.sparkContext.broadcast(train(texts.where("not held_out")))
+    counted = string_counts(texts.where("not held_out"), bundles)
+    top = documents.sparkSession.sparkContext.broadcast(top_of_tree(counted))
     bundled = texts.withColumn("bundle", F.pmod(F.xxhash64("doc_id", "text"), F.lit(bundles)))
-    asked = bundled.groupBy("bundle").applyInArrow(_questions(bundles), "bundle long, block long, names binary, counts binary")
-    answers = checkpointed(asked.groupBy("block").applyInArrow(_answers, "bundle long, block long, counts binary, known long, tokens long"))
+    asked = bundled.groupBy("bundle").applyInArrow(_questions(bundles), "bundle long, block long, names binary, counts binary, strings binary")
+    answers = asked.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
+        _answers(top), "bundle long, block long, counts binary, logs binary, known long, tokens long"
+    )
+    answers = checkpointed(answers)
     totals = answers.agg(F.sum("known").alias("known"), F.sum("tokens").alias("tokens")).first()
     tokens = (totals["tokens"] or 0) + ends
     unseen = 0.5 * ((totals["known"] or 0) + (ends > 0) + 1)
 
     def score(bundle: pa.Table, answered: pa.Table) -> pa.Table:
-        # The same distinct words in the same order as they were asked for.
+        # The same distinct words and strings in the same order as they were asked for.
         parts = list(slices(bundle.to_batches(), "text"))
-        kinds = np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.unique(_token_names(p.column("text"))[0]) for p in parts)]))
-        order = np.argsort((kinds % np.uint64(bundles)).astype(np.int64), kind="stable")
-        found = answered.sort_by("block").column("counts").to_pylist()
-        counts = np.zeros(len(kinds), np.int64)
-        counts[order] = np.frombuffer(b"".join(found), np.int64)
+        read = [_token_names(p.column("text")) for p in parts]
+        kinds = np.unique(np.concatenate([np.zeros(0, np.uint64), *(names for names, *_ in read)]))
+        spelt = [np.unique(byte_strings(data, offsets)[0], return_inverse=True) for *_, data, offsets in read]
+        strings = np.unique(np.concatenate([found for found, _ in spelt]))
+        answered = answered.sort_by("block")
+        counts, string_logs = np.zeros(len(kinds), np.int64), np.zeros(len(strings))
+        counts[_dealt(kinds, _word_block(kinds, bundles), bundles)[0]] = np.frombuffer(b"".join(answered.column("counts").to_pylist()), np.int64)
+        string_logs[_dealt(strings, _block_of(strings, bundles), bundles)[0]] = np.frombuffer(b"".join(answered.column("logs").to_pylist()), np.float32)
         logs = np.log10((counts + 0.5) / (tokens + unseen))
         out = []
-        for part in parts:
-            names, row, data, offsets = _token_names(part.column("text"))
+        for part, (names, row, _, offsets), (found, at) in zip(parts, read, spelt, strict=True):
             place, n = np.searchsorted(kinds, names), part.num_rows
-            total = tree.value.score(data, offsets)
+            # Each text has a string for every byte and one for its end.
+            total = np.bincount(np.repeat(np.arange(n), np.diff(offsets) + 1), string_logs[np.searchsorted(strings, found)][at], n)
             base = np.bincount(row, logs[place], n) + np.log10((ends + 0.5) / (tokens + unseen))
             columns = [per_row(np.ones(len(row)), row, n) + 1, per_row(counts[place] > 0, row, n) + (ends > 0), np.full(n, tokens), base, total]
             columns.append(-total / np.log10(2) / np.maximum(1, np.diff(offsets)))
@@ -301,7 +355,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
         return pa.Table.from_batches(out)
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
-    return bundled.groupBy("bundle").cogroup(answers.select("bundle", "block", "counts").groupBy("bundle")).applyInArrow(score, schema)
+    return bundled.groupBy("bundle").cogroup(answers.select("bundle", "block", "counts", "logs").groupBy("bundle")).applyInArrow(score, schema)
 
 
 SCORES = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
