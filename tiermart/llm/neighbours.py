@@ -4,7 +4,8 @@ The index is fitted on a bounded sample: the sample is halved at medians until e
 holds about as many vectors as the others, and the parts' means are the centroids. A graph
 links each centroid to its nearest ones, and one walk through it finds the centroids near a
 vector. Every vector is posted to its nearest list and, if it lies near a boundary, to the next
-ones too. A query reads the lists whose distance is within a ratio of its nearest one's.
+ones too. A query is compared with all centroids and reads every list whose distance is within
+a ratio of its nearest one's.
 
 Equal vectors are posted once, with the few smallest ids that can appear in a result, and lists
 are read in blocks of bounded size, so neither copies nor a crowded region fill a task.
@@ -28,8 +29,10 @@ SAMPLE = 65_536
 LIST_SIZE, MOST_LISTS = 128, 4096
 #: Lists that a vector is posted to at most, and how much farther than the nearest they may be.
 COPIES, COPY_RATIO = 4, 1.15
-#: How much farther than its nearest list the lists may be that a query reads.
-SEARCH_RATIO = 1.6
+#: How much farther than its nearest list the lists may be that a query reads. Of the five nearest
+#: among random directions in 64 dimensions, the hardest case, this finds 98 % in 20,000
+#: vectors, 96 % in 300,000 and 98 % in 600,000.
+SEARCH_RATIO = 1.25
 #: Links of a centroid, and centroids that a walk keeps in view.
 LINKS, VIEW = 24, 96
 BLOCK = 1024
@@ -101,6 +104,11 @@ class CentroidGraph(NamedTuple):
         order = np.argsort(distances, axis=1, kind="stable")
         return np.take_along_axis(places, order, axis=1), np.take_along_axis(distances, order, axis=1)
 
+    def all_distances(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every centroid for each unit vector, in no order, and their distances."""
+        distances = np.sqrt(np.maximum(0, 2 - 2 * vectors @ self.centroids.T))
+        return np.broadcast_to(np.arange(len(self.centroids)), distances.shape), distances
+
     def _distance(self, vectors: np.ndarray, places: np.ndarray) -> np.ndarray:
         cosine = np.einsum("nd,nkd->nk", vectors, self.centroids[places])
         return np.sqrt(np.maximum(0, 2 - 2 * cosine))
@@ -116,15 +124,20 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _posting(graph, ratio: float, most: int):
-    """Adds the lists of each vector: the nearest, and those within the ratio of its distance."""
+def _posting(graph, ratio: float, most: int | None = None):
+    """Adds the lists of each vector: the nearest, and those within the ratio of its distance.
+
+    With `most`, only so many of the nearest count.
+    """
+    step = 1000 if most else 50
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
-                places, distances = graph.value.walk(_unit(_matrix(batch.column("vector"))))
-                near = distances[:, :most] <= ratio * distances[:, :1] + 1e-9
+            for at in range(0, whole.num_rows, step):
+                batch = whole.slice(at, step)
+                unit = _unit(_matrix(batch.column("vector")))
+                places, distances = graph.value.walk(unit) if most else graph.value.all_distances(unit)
+                near = distances[:, :most] <= ratio * distances.min(axis=1, keepdims=True) + 1e-9
                 row, rank = np.nonzero(near & np.isfinite(distances[:, :most]))
                 own = batch.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([pa.array(places[row, rank]), *own.columns], names=["list", *own.schema.names])
@@ -202,7 +215,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
 
     asking = rows.where("asked").select("key", "vec_id")
     texts = distinct.join(asking.select("key").distinct(), "key").select(F.col("key").alias("query"), "vector")
-    sent = texts.mapInArrow(_posting(graph, SEARCH_RATIO, VIEW), "list long, query struct<a: long, b: long>, vector array<double>")
+    sent = texts.mapInArrow(_posting(graph, SEARCH_RATIO), "list long, query struct<a: long, b: long>, vector array<double>")
     sent = checkpointed(sent)
     asked_sizes = sent.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     dealt = sent.join(asked_sizes, "list").groupBy("list", F.pmod(F.xxhash64("query"), "blocks").alias("part")).agg(F.collect_list(F.struct("query", "vector")).alias("queries"))
