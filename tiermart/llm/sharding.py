@@ -22,8 +22,9 @@ PART_ROWS = 50_000
 def communication_matrix(counts: list[int], shards: int, seed: int) -> np.ndarray:
     """Rows that each part sends to each shard; shard totals are at most one apart.
 
-    Parts are dealt one after the other from what the shards have left. A draw among more
-    than a billion rows, where the exact sampler ends, is made in steps of a billionth of them.
+    Parts are dealt one after the other from what the shards have left. From a billion rows
+    on, where the exact sampler ends, a draw is a rounded normal one of the same mean and
+    variance: shard sizes stay exact, but the distribution is an approximation.
     """
     draw, total = np.random.Generator(np.random.PCG64(seed)), sum(counts)
     left = np.array([total // shards + (s < total % shards) for s in range(shards)], np.int64)
