@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tiermart.llm.chat import read_turns, training_examples, unescaped
 from tiermart.llm.context_tree import score_texts
+from tiermart.llm.jaccard_join import overlapping_documents
 from tiermart.llm.mixing import mix_sources
 from tiermart.llm.near_duplicates import near_duplicates
 from tiermart.llm.neighbours import nearest
@@ -20,6 +21,8 @@ from tiermart.llm.quality import quality_verdicts
 from tiermart.llm.repeated_lines import without_repeated_lines
 from tiermart.llm.repeated_strings import without_repeats
 from tiermart.llm.sharding import shard_rows
+from tiermart.llm.source_divergence import source_divergence
+from tiermart.llm.term_search import ranked_documents
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -116,3 +119,18 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """Language-model scores of every document, learnt from four fifths of them."""
     return score_texts(_table(spark, root, "documents"))
+
+
+def overlapping_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The component of every document among those that share four fifths of their five-word runs."""
+    return overlapping_documents(_table(spark, root, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that resemble each benchmark item most."""
+    return ranked_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How far the word use of every source lies from the other sources of its language, and in which terms."""
+    return source_divergence(_table(spark, root, "documents"))
