@@ -5,11 +5,12 @@ hold each run, the rarest first. If two sets of sizes n and m are similar enough
 at least c runs, so the first n - c + k runs of the one and the first m - c + k of the other
 share at least k, for every k. Each document picks the k that it expects to be cheapest: a
 longer prefix costs more comparisons of runs, but fewer pairs share that many of them and have
-to be verified. A pair is verified if it shares as many prefix runs as the smaller k asks for.
+to be verified. A pair is verified if it shares as many prefix runs as the smaller k asks for,
+and if what follows the prefixes could still make the two similar enough.
 
 - Texts are dealt into bundles. A bundle asks how many documents hold each of its runs, and
   is told of those that others hold too. Four bytes name a run within its block; runs that
-  share a name are only sorted as if they were the more frequent, which loses no pair.
+  share a name are only sorted as if they were more frequent, which loses no pair.
 - A document with too many runs of its own resembles no other. Of the rest, those with equal
   sets form one class, and classes meet in the posting lists of their shortest prefixes.
 - In each list the members are compared with its hub, the one with the most common runs. So
@@ -104,6 +105,12 @@ def least_shared(n: int) -> int:
     return -(-PERCENT * n // 100)
 
 
+def sort_keys(runs: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """A number for every run that sorts runs by how many documents hold them (in steps of 2 %), then by name."""
+    steps = np.floor(32 * np.log2(np.maximum(documents, 1))).astype(np.uint64)
+    return steps << np.uint64(54) | runs >> np.uint64(10)
+
+
 def prefix_length(n: int, documents: np.ndarray) -> int:
     """How many shared runs a document should ask for, given how many documents hold each of its runs in order.
 
@@ -121,10 +128,11 @@ def _class_rows(runs: np.ndarray, documents: np.ndarray) -> dict | None:
     n = len(runs)
     if (documents > 1).sum() < least_shared(n) or not n:
         return None
-    order = np.lexsort((runs, documents))
+    keys = sort_keys(runs, documents)
+    order = np.argsort(keys)
     asked = prefix_length(n, documents[order].astype(np.int64))
-    end = n - least_shared(n) + asked
-    prefix = runs[order[:end]][documents[order[:end]] > 1]
+    first = order[: n - least_shared(n) + asked]
+    prefix = keys[first][documents[first] > 1]
     return {"n": n, "shortest": len(prefix) - asked + 1, "common": float(documents.mean()), "prefix": prefix.tobytes(), "runs": runs.tobytes()}
 
 
@@ -178,14 +186,30 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return len(np.intersect1d(a, b, assume_unique=True))
 
 
+def _asked(prefix: np.ndarray, shortest: int) -> int:
+    return len(prefix) - shortest + 1
+
+
+def _alone(n: int, prefix: np.ndarray, shortest: int) -> int:
+    """The runs before the prefix, which no other document holds."""
+    return n - least_shared(n) + _asked(prefix, shortest) - len(prefix)
+
+
+def _may_link(shared, n, read, m, read_m):
+    """Whether sets of n and m runs can still be similar, if `shared` of the first ones read of each are."""
+    most = shared + np.minimum(n - read, m - read_m)
+    return (100 + PERCENT) * most >= PERCENT * (n + m)
+
+
 def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs of like size that share as many prefix runs as the less demanding side asks for."""
+    """The pairs that share as many prefix runs as the less demanding side asks for and may be similar."""
     for batch in batches:
         (n_a, short_a), (n_b, short_b) = (([batch.column(f"{c}_{s}").to_pylist() for c in ("n", "shortest")]) for s in "ab")
         keep = []
         for n, m, i, j, a, b in zip(n_a, n_b, short_a, short_b, _as_runs(batch.column("prefix_a")), _as_runs(batch.column("prefix_b")), strict=True):
-            asked = min(len(a) - i, len(b) - j) + 1
-            keep.append(100 * min(n, m) >= PERCENT * max(n, m) and _common(a[: i + asked - 1], b[: j + asked - 1]) >= asked)
+            shared = _common(a, b)
+            read, read_m = _alone(n, a, i) + np.searchsorted(a, b[-1], "right"), _alone(m, b, j) + np.searchsorted(b, a[-1], "right")
+            keep.append(bool(shared >= min(_asked(a, i), _asked(b, j)) and _may_link(shared, n, read, m, read_m)))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -212,25 +236,38 @@ def _verified(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return checkpointed(_with_sides(pairs, classes, "runs").mapInArrow(_linked, "a binary, b binary"))
 
 
+class _Members:
+    """One side of a block: the members of a posting list with their prefixes."""
+
+    def __init__(self, rows: pa.Table):
+        self.names, self.labels, shortest, n = (rows.column(c).to_pylist() for c in ("class", "label", "shortest", "n"))
+        self.prefixes, self.shortest, self.n = _as_runs(rows.column("prefix")), shortest, np.array(n)
+        self.asked = np.array([_asked(p, s) for p, s in zip(self.prefixes, shortest, strict=True)])
+        self.alone = np.array([_alone(m, p, s) for m, p, s in zip(n, self.prefixes, shortest, strict=True)])
+
+
 def _across(members: pa.Table) -> pa.Table:
-    """Pairs of one block whose components differ and that share enough prefix runs."""
-    home, other = (members.filter(pa.compute.equal(members.column("home"), side)) for side in (True, False))
+    """Pairs of one block whose components differ, that share enough prefix runs and may be similar."""
+    home, other = (_Members(members.filter(pa.compute.equal(members.column("home"), side))) for side in (True, False))
     found: list[tuple[bytes, bytes]] = []
-    if len(home) and len(other):
-        (runs, apart), run = (_as_runs(t.column("prefix")) for t in (home, other)), members.column("run")[0].as_py()
-        asked, asked_apart = (np.array([len(p) - s + 1 for p, s in zip(r, t.column("shortest").to_pylist(), strict=True)]) for r, t in ((runs, home), (apart, other)))
-        (names, labels), (names_apart, labels_apart) = (([t.column(c).to_pylist() for c in ("class", "label")]) for t in (home, other))
-        labels, owner, every = np.array(labels, object), np.repeat(np.arange(len(runs)), list(map(len, runs))), np.concatenate(runs)
+    if home.names and other.names:
+        run, labels = members.column("run")[0].as_py(), np.array(home.labels, object)
+        every, owner = np.concatenate(home.prefixes), np.repeat(np.arange(len(home.names)), list(map(len, home.prefixes)))
         order = np.argsort(every, kind="stable")
         every, owner = every[order], owner[order]
-        for i, prefix in enumerate(apart):
+        last = np.array([p[-1] for p in home.prefixes])
+        for i, prefix in enumerate(other.prefixes):
+            within = np.searchsorted(every, prefix[-1], "right")
+            read = home.alone + np.bincount(owner[:within], minlength=len(last))
             lo, hi = np.searchsorted(every, prefix), np.searchsorted(every, prefix, "right")
-            shared = np.bincount(np.concatenate([owner[a:b] for a, b in zip(lo, hi, strict=True)]), minlength=len(runs))
-            for j in np.flatnonzero((shared >= np.minimum(asked, asked_apart[i])) & (labels != labels_apart[i])):
+            shared = np.bincount(np.concatenate([owner[a:b] for a, b in zip(lo, hi, strict=True)]), minlength=len(last))
+            near = (shared >= np.minimum(home.asked, other.asked[i])) & (labels != other.labels[i])
+            near &= _may_link(shared, home.n, read, other.n[i], other.alone[i] + np.searchsorted(prefix, last, "right"))
+            for j in np.flatnonzero(near):
                 # Two classes may meet in several lists; the first one names the pair.
-                both = np.intersect1d(prefix[: len(prefix) - asked_apart[i] + 1], runs[j][: len(runs[j]) - asked[j] + 1], assume_unique=True)
+                both = np.intersect1d(prefix[: other.shortest[i]], home.prefixes[j][: home.shortest[j]], assume_unique=True)
                 if both.view(np.int64).min() == run:
-                    found.append((names[j], names_apart[i]))
+                    found.append((home.names[j], other.names[i]))
     return pa.table({"a": pa.array([min(p) for p in found], pa.binary()), "b": pa.array([max(p) for p in found], pa.binary())})
 
 
@@ -245,8 +282,8 @@ def _left_over(posts: DataFrame, classes: DataFrame, labels: DataFrame) -> DataF
     lists = sizes.groupBy("run").agg(F.max(F.struct("n", "label")).alias("most"), F.sum("n").alias("all")).where("all > most.n")
     rows, columns = F.ceil(F.col("all") / MEMBERS).cast("int"), F.ceil((F.col("all") - F.col("most.n")) / MEMBERS).cast("int")
     placed = named.join(lists, "run").select("run", "class", "label", rows.alias("rows"), columns.alias("columns"), (F.col("label") != F.col("most.label")).alias("apart"))
-    placed = checkpointed(placed.join(classes.select("class", "shortest", "prefix"), "class"))
-    kept = ["run", "class", "label", "shortest", "prefix"]
+    placed = checkpointed(placed.join(classes.select("class", "n", "shortest", "prefix"), "class"))
+    kept = ["run", "class", "label", "n", "shortest", "prefix"]
     own = F.pmod(F.xxhash64("class"), "rows").cast("int")
     home = placed.select(*kept, F.lit(True).alias("home"), own.alias("i"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("j"))
     own = F.pmod(F.xxhash64("class"), "columns").cast("int")
