@@ -39,7 +39,7 @@ from tiermart.operators.skew import find_hot_keys, salted_join
 #: A link needs 100 * shared >= PERCENT * union.
 PERCENT = 80
 #: Bytes of text in a bundle, and of the texts whose runs one block counts, on average.
-BUNDLE, BLOCK = 16 << 20, 48 << 20
+BUNDLE, BLOCK = 8 << 20, 24 << 20
 #: Comparing two full sets of this many runs costs as much as reading one posting.
 VERIFIED = 16
 #: Members of a posting list that one task compares with as many others.
