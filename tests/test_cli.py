@@ -11,7 +11,7 @@ def test_run_fails_on_drift_against_the_stored_history(sf001, spark, capsys):
     assert "variance" in capsys.readouterr().err
 
 
-def test_publish_refuses_a_mart_with_a_null_key(odd, spark, tmp_path, capsys):
+def test_publish_refuses_a_mart_with_a_repeated_key(odd, spark, tmp_path, capsys):
     code = main(["publish", "--root", odd, "--store", str(tmp_path / "store"), "--when", "2026-01-01T00:00"])
     assert code == 1
-    assert "not_null" in capsys.readouterr().err
+    assert "no_duplicates" in capsys.readouterr().err

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tiermart.functions.records import decode_metrics, format_run_id
 from tiermart.operators.ordering import with_previous
 from tiermart.operators.quality import check_freshness
-from tiermart.plans.history import drift_series, freshness_gaps
+from tiermart.plans.history import drift_series, freshness_check, freshness_gaps, run_metrics_by_id
 from tiermart.sources.history import DuplicateRunError, RunHistory, latest_run_metrics
 from tiermart.sources.schemas import RUN_HISTORY
 from tiermart.sources.tables import scan_table
@@ -143,3 +143,13 @@ def test_predecessor_with_empty_ranges(spark):
         for r in with_previous(df, "run_id", ["metadata"], partitions=32).collect()
     }
     assert got == {rid: ((ids[i - 1], f"m{ids[i - 1]}") if i else (None, None)) for i, rid in enumerate(ids)}
+
+
+def test_an_unknown_run_has_no_metrics(spark, sf001):
+    assert run_metrics_by_id(spark, sf001, "1999-01-01-00-00").count() == 0
+
+
+def test_freshness_of_an_empty_history_is_one_failed_row(spark, tmp_path):
+    _history(spark, []).write.parquet(f"{tmp_path}/run_metadata.parquet")
+    (row,) = freshness_check(spark, str(tmp_path)).collect()
+    assert (row["as_of"], row["observed"], row["passed"]) == (None, None, False)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import threading
-from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -126,13 +125,29 @@ def test_racing_runs_publish_once(spark, sf001, tmp_path):
     assert history.read().filter(F.col("run_id") == "2026-03-01-00-00").count() == 1
 
 
-def test_registered_runs_fail_against_the_stored_history(spark, sf001):
-    # The stored history's totals come from another data set, so drift fails.
-    assert publish.outreach_mart_job(spark, sf001).count() == 0
-    assert publish.scheduled_mart_publish(spark, sf001, datetime(2099, 1, 1)).count() == 0
-    report = publish.publish_report(spark, sf001).collect()
-    assert {r["check_name"] for r in report} == {"not_null", "no_duplicates", "variance"}
-    assert all(r["published"] is False for r in report)
-    guard = publish.concurrent_run_guard(spark, sf001).collect()
-    assert sum(r["published"] for r in guard) == 1
-    assert {r["history_rows_for_run"] for r in guard} == {1}
+def test_rows_without_a_key_are_kept_apart(spark, odd, tmp_path):
+    store = publish.MartStore(spark, str(tmp_path))
+    mart = model(spark, odd).customer_outreach_metrics.dropDuplicates(["customer_key"])
+    unkeyed = mart.filter("customer_key is null").count()
+    out = store.publish(store.audit(mart, "2026-01-01-00-00"))
+    assert out.published and unkeyed and store.quarantine.read_published(mart.schema).count() == unkeyed
+    assert store.mart.read_published(mart.schema).count() == mart.count() - unkeyed
+    # A run that is refused writes nothing.
+    refused = store.publish(store.audit(mart, "2026-01-01-00-00"))
+    assert not refused.published and refused.version_path is None and store.quarantine.current().number == 1
+
+
+def test_overlapping_runs_of_one_minute_publish_once(spark, odd, tmp_path):
+    store = publish.MartStore(spark, str(tmp_path))
+    mart = model(spark, odd).customer_outreach_metrics.dropDuplicates(["customer_key"])
+    audited = [store.audit(mart, "2026-01-01-00-00") for _ in range(2)]
+    first, second = map(store.publish, audited)
+    assert first.published and first.recorded and not second.published and not second.recorded
+    assert "published during this run" in second.reason and store.history.read().count() == 1
+
+
+def test_the_job_builds_every_layer(spark, odd, tmp_path):
+    layers = model(spark, odd)
+    mart = publish.built_mart(layers, str(tmp_path))
+    assert_same_rows([tuple(r) for r in mart.collect()], [tuple(r) for r in layers.customer_outreach_metrics.collect()])
+    assert {f.name for f in tmp_path.iterdir()} == set(publish.LAYERS)

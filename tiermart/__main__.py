@@ -17,10 +17,8 @@ from pyspark.sql import SparkSession
 
 from tiermart.model import gold
 from tiermart.operators.quality import CheckFailedError
-from tiermart.plans.publish import outreach_mart, publish_mart
-from tiermart.sources.history import RunHistory
+from tiermart.plans.publish import MartStore, outreach_mart, publish_mart
 from tiermart.sources.tables import scan_table
-from tiermart.sources.versions import VersionedTable
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -48,9 +46,7 @@ def main(argv: list[str] | None = None) -> int:
         gold.preview(mart, 10).show(truncate=False)
         return 0
     when = datetime.fromisoformat(args.when) if args.when else datetime.now(timezone.utc)
-    table = VersionedTable(spark, f"{args.store}/mart")
-    history = RunHistory(spark, f"{args.store}/history", seeds=args.seed_history).create()
-    outcome = publish_mart(spark, args.root, table, history, when)
+    outcome = publish_mart(spark, args.root, MartStore(spark, args.store, args.seed_history), when)
     for row in outcome.rows:
         print(f"{row['check_name']:14s} {row['subject']:30s} {row['observed']} {'pass' if row['passed'] else 'FAIL'}")
     if not (outcome.published or outcome.already_published):

@@ -1,6 +1,10 @@
--- Freshness as of 12 hours after the latest run: age of the latest run in hours.
-WITH latest AS (SELECT strptime(MAX(run_id), '%Y-%m-%d-%H-%M') AS t FROM run_metadata)
+WITH latest AS (
+    SELECT max(run_id) AS run_id FROM run_metadata
+),
+times AS (
+    SELECT strptime(run_id, '%Y-%m-%d-%H-%M') AS ran, unnest([720, 721]) AS minutes FROM latest
+)
 SELECT 'freshness' AS check_name, 'run_metadata' AS subject,
-       CAST(12 AS DOUBLE) AS observed, CAST(12 AS DOUBLE) AS threshold, TRUE AS passed
-FROM latest
-WHERE t IS NOT NULL
+       strftime(ran + to_minutes(minutes), '%Y-%m-%d-%H-%M') AS as_of,
+       minutes / 60.0 AS observed, 12.0 AS threshold, minutes <= 720 AS passed
+FROM times
