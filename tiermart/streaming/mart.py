@@ -25,15 +25,14 @@ mart of the greatest committed batch.
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermart.model import bronze, gold
-from tiermart.sources.storage import create_exclusive, list_file_names, new_run_folder, read_text
+from tiermart.sources.storage import list_folder_names, new_run_folder
 from tiermart.sources.tables import Sources
+from tiermart.streaming.batches import BatchFolder
+from tiermart.streaming.retention import FOLDERS, superseded_folders
 from tiermart.streaming.sources import stream_table
 
 COMPACT_EVERY = 16
@@ -114,20 +113,6 @@ def item_contributions(state: DataFrame) -> DataFrame:
     )
 
 
-def customer_figures(state: DataFrame) -> DataFrame:
-    """Per customer, the mart's mergeable figures over a whole per-order state."""
-    values = state.filter(F.col("kind") == "o").groupBy("customer_key").agg(
-        F.min("value_min").alias("min_order_value"),
-        F.max("value_max").alias("max_order_value"),
-        F.sum("value_sum").alias("value_sum"),
-        F.sum("value_n").alias("value_n"),
-    )
-    items = item_contributions(state)
-    return _figures(values.join(items, values["customer_key"].eqNullSafe(items["customer_key"]), "left").select(
-        values["customer_key"], "min_order_value", "max_order_value", "value_sum", "value_n", "items_sum", "items_n"
-    ))
-
-
 def _figures(df: DataFrame) -> DataFrame:
     return df.select(
         "customer_key",
@@ -168,12 +153,7 @@ def mart_from_figures(figures: DataFrame, customers: DataFrame) -> DataFrame:
     return gold.finish_mart(named, customers)
 
 
-def mart_from_state(state: DataFrame, customers: DataFrame) -> DataFrame:
-    """The mart from a whole per-order state."""
-    return mart_from_figures(customer_figures(state), customers)
-
-
-class MartStream:
+class MartStream(BatchFolder):
     """Folders and the micro-batch function of one running mart stream.
 
     Every output of batch ``b`` (its delta, its customer figures, its mart and
@@ -183,30 +163,10 @@ class MartStream:
     """
 
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame, compact_every: int = COMPACT_EVERY):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
+        super().__init__(spark, folder)
         self.customers = customers
         self.compact_every = compact_every
 
-    def _committed(self, kind: str, before: int) -> list[int]:
-        names = list_file_names(self.spark, f"{self.folder}/{kind}")
-        stems = [n[: -len(".json")] for n in names if n.endswith(".json")]
-        return sorted(int(x) for x in stems if x.isdigit() and int(x) < before)
-
-    def _path(self, kind: str, batch_id: int) -> str:
-        return json.loads(read_text(self.spark, f"{self.folder}/{kind}/{batch_id}.json"))["path"]
-
-    def _write_once(self, kind: str, batch_id: int, df: DataFrame) -> str:
-        """The committed folder of ``kind`` for this batch, writing ``df`` if there is none yet."""
-        if batch_id in self._committed(kind, batch_id + 1):
-            return self._path(kind, batch_id)
-        path = f"{self.folder}/{kind}-data/{batch_id}/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        record = json.dumps({"path": path}).encode("utf-8")
-        if create_exclusive(self.spark, f"{self.folder}/{kind}/{batch_id}.json", record):
-            return path
-        return self._path(kind, batch_id)
-
     def state_before(self, batch_id: int) -> DataFrame | None:
         """Merged per-order state of the batches before ``batch_id`` (snapshot plus later deltas)."""
         snaps = self._committed("snapshots", batch_id)
@@ -257,6 +217,17 @@ class MartStream:
         if batch_id > 0 and batch_id % self.compact_every == 0:
             self._write_once("snapshots", batch_id, merge_partials(self.state_before(batch_id + 1)))
 
+    def superseded(self) -> DataFrame:
+        """The delta and snapshot folders that the latest snapshot makes superfluous; see ``superseded_folders``."""
+        rows = []
+        for kind, table in (("delta", "deltas"), ("snapshot", "snapshots")):
+            committed = {b: self._path(table, b) for b in self._committed(table, 1 << 62)}
+            for batch in map(int, list_folder_names(self.spark, f"{self.folder}/{table}-data")):
+                for name in list_folder_names(self.spark, f"{self.folder}/{table}-data/{batch}"):
+                    path = f"{self.folder}/{table}-data/{batch}/{name}"
+                    rows.append((path, 0, kind, batch, path == committed.get(batch), None))
+        return superseded_folders(self.spark.createDataFrame(rows, FOLDERS))
+
     def current(self) -> DataFrame | None:
         done = self._committed("mart", 1 << 62)
         return None if not done else self.spark.read.parquet(self._path("mart", done[-1]))
