@@ -2,10 +2,11 @@
 
 The index is fitted on a bounded sample: the sample is halved at medians until each part
 holds about as many vectors as the others, and the parts' means are the centroids. A graph
-links each centroid to its nearest ones, and one walk through it finds the centroids near a
+links centroids that are near each other, and a walk through it finds the centroids near a
 vector. Every vector is posted to its nearest list and, if it lies near a boundary, to the next
-ones too. A query is compared with all centroids and reads every list whose distance is within
-a ratio of its nearest one's.
+ones too. A query reads every list whose distance is within a ratio of its nearest one's: the
+walk goes on from every such list. The few nearest lists are searched first, and the others
+only return vectors that are at least as near as the best of those.
 
 Equal vectors are posted once, with the few smallest ids that can appear in a result, and lists
 are read in blocks of bounded size, so neither copies nor a crowded region fill a task.
@@ -35,6 +36,8 @@ COPIES, COPY_RATIO = 4, 1.15
 SEARCH_RATIO = 1.25
 #: Links of a centroid, and centroids that a walk keeps in view.
 LINKS, VIEW = 24, 96
+#: Lists that a query searches before the others.
+FIRST_LISTS = 16
 BLOCK = 1024
 
 
@@ -104,10 +107,34 @@ class CentroidGraph(NamedTuple):
         order = np.argsort(distances, axis=1, kind="stable")
         return np.take_along_axis(places, order, axis=1), np.take_along_axis(distances, order, axis=1)
 
-    def all_distances(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every centroid for each unit vector, in no order, and their distances."""
-        distances = np.sqrt(np.maximum(0, 2 - 2 * vectors @ self.centroids.T))
-        return np.broadcast_to(np.arange(len(self.centroids)), distances.shape), distances
+    def within(self, vectors: np.ndarray, ratio: float) -> np.ndarray:
+        """Distances of each unit vector to the centroids within the ratio of its nearest one's; others are infinite.
+
+        The search starts where a walk ends and goes on from every centroid within the ratio,
+        along the links in both directions.
+        """
+        n, count = len(vectors), len(self.centroids)
+        rows = np.arange(n)[:, None]
+        ends = np.concatenate([np.stack([np.repeat(np.arange(count), self.links.shape[1]), self.links.ravel()], 1), np.stack([self.links.ravel(), np.repeat(np.arange(count), self.links.shape[1])], 1)])
+        ends = np.unique(ends, axis=0)
+        first = np.searchsorted(ends[:, 0], np.arange(count + 1))
+        distances, left = np.full((n, count), np.inf), np.zeros((n, count), bool)
+        places, found = self.walk(vectors)
+        known = places >= 0
+        distances[np.broadcast_to(rows, places.shape)[known], places[known]] = found[known]
+        while True:
+            reached = distances <= ratio * distances.min(axis=1, keepdims=True) + 1e-9
+            row, place = np.nonzero(reached & ~left)
+            if not len(row):
+                return np.where(reached, distances, np.inf)
+            left[row, place] = True
+            links = first[place + 1] - first[place]
+            of = np.repeat(np.arange(len(row)), links)
+            to = ends[first[place][of] + np.arange(len(of)) - np.repeat(np.cumsum(links) - links, links), 1]
+            new = np.zeros((n, count), bool)
+            new[row[of], to] = True
+            row, place = np.nonzero(new & np.isinf(distances))
+            distances[row, place] = np.sqrt(np.maximum(0, 2 - 2 * np.einsum("nd,nd->n", vectors[row], self.centroids[place])))
 
     def _distance(self, vectors: np.ndarray, places: np.ndarray) -> np.ndarray:
         cosine = np.einsum("nd,nkd->nk", vectors, self.centroids[places])
@@ -124,19 +151,14 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _posting(graph, ratio: float, most: int | None = None):
-    """Adds the lists of each vector: the nearest, and those within the ratio of its distance.
-
-    With `most`, only so many of the nearest count.
-    """
-    step = 1000 if most else 50
+def _posting(graph, ratio: float, most: int):
+    """Adds the lists of each vector: the nearest, and of the next ones up to `most` those within the ratio of its distance."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, step):
-                batch = whole.slice(at, step)
-                unit = _unit(_matrix(batch.column("vector")))
-                places, distances = graph.value.walk(unit) if most else graph.value.all_distances(unit)
+            for at in range(0, whole.num_rows, 1000):
+                batch = whole.slice(at, 1000)
+                places, distances = graph.value.walk(_unit(_matrix(batch.column("vector"))))
                 near = distances[:, :most] <= ratio * distances.min(axis=1, keepdims=True) + 1e-9
                 row, rank = np.nonzero(near & np.isfinite(distances[:, :most]))
                 own = batch.take(pa.array(row))
@@ -145,24 +167,43 @@ def _posting(graph, ratio: float, most: int | None = None):
     return post
 
 
+def _reading(graph, ratio: float):
+    """Adds all lists that a query reads, and whether each is among its FIRST_LISTS nearest."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 50):
+                batch = whole.slice(at, 50)
+                distances = graph.value.within(_unit(_matrix(batch.column("vector"))), ratio)
+                row, place = np.nonzero(np.isfinite(distances))
+                rank = distances.argsort(axis=1, kind="stable").argsort(axis=1, kind="stable")[row, place]
+                own = batch.take(pa.array(row))
+                yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(rank < FIRST_LISTS), *own.columns], names=["list", "first", *own.schema.names])
+
+    return read
+
+
 def _search(most: int):
-    """The best vectors of one block of a list for one block of queries."""
+    """The best vectors of one block of a list for one block of queries, none below a query's floor."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 asked, held = (batch.column(c).slice(i, 1).flatten() for c in ("queries", "members"))
                 queries, members = _matrix(asked.field("vector")), _matrix(held.field("vector"))
+                floor, ids = asked.field("floor").to_numpy(), held.field("ids")
+                least = pa.compute.list_element(ids, 0).to_numpy(zero_copy_only=False)
                 rough = _unit(queries) @ _unit(members).T
-                # A few more than needed: the exact score decides, and the smallest id between equals.
-                near = np.argsort(-rough, axis=1, kind="stable")[:, : most + 8]
-                row = np.repeat(np.arange(len(queries)), near.shape[1])
+                at = max(0, rough.shape[1] - most)
+                enough = np.maximum(np.partition(rough, at, axis=1)[:, at], floor)
+                # The exact score decides, and the smallest id between equals.
+                row, member = np.nonzero(rough >= enough[:, None] - 1e-9)
+                score = cosines(queries[row], members[member])
+                order = np.lexsort((least[member], -score, row))
+                row, member, score = row[order], member[order], score[order]
+                best = (np.arange(len(row)) - np.searchsorted(row, row) < most) & (score >= floor[row])
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        asked.field("query").take(pa.array(row)),
-                        held.field("ids").take(pa.array(near.ravel())),
-                        pa.array(cosines(queries[row], members[near.ravel()])),
-                    ],
+                    [asked.field("query").take(pa.array(row[best])), ids.take(pa.array(member[best])), pa.array(score[best])],
                     names=["query", "ids", "score"],
                 )
 
@@ -215,14 +256,25 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
 
     asking = rows.where("asked").select("key", "vec_id")
     texts = distinct.join(asking.select("key").distinct(), "key").select(F.col("key").alias("query"), "vector")
-    sent = texts.mapInArrow(_posting(graph, SEARCH_RATIO), "list long, query struct<a: long, b: long>, vector array<double>")
+    sent = texts.mapInArrow(_reading(graph, SEARCH_RATIO), "list long, first boolean, query struct<a: long, b: long>, vector array<double>")
     sent = checkpointed(sent)
-    asked_sizes = sent.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    dealt = sent.join(asked_sizes, "list").groupBy("list", F.pmod(F.xxhash64("query"), "blocks").alias("part")).agg(F.collect_list(F.struct("query", "vector")).alias("queries"))
-    found = dealt.join(members, "list").select("queries", "members").mapInArrow(_search(k + 1), "query struct<a: long, b: long>, ids array<long>, score double")
     best = Window.partitionBy("query").orderBy(F.desc("score"), F.col("ids")[0])
-    # A vector in several lists is found several times.
-    few = found.distinct().withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1)
+
+    def found(asked: DataFrame) -> DataFrame:
+        asked_sizes = asked.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+        part = F.pmod(F.xxhash64("query"), "blocks").alias("part")
+        dealt = asked.join(asked_sizes, "list").groupBy("list", part).agg(F.collect_list(F.struct("query", "vector", "floor")).alias("queries"))
+        pairs = dealt.join(members, "list").select("queries", "members")
+        return pairs.mapInArrow(_search(k + 1), "query struct<a: long, b: long>, ids array<long>, score double")
+
+    def few_of(rows: DataFrame) -> DataFrame:
+        # A vector in several lists is found several times.
+        return rows.distinct().withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1)
+
+    near = checkpointed(few_of(found(sent.where("first").withColumn("floor", F.lit(-2.0)))))
+    floors = near.where(F.col("n") == k + 1).select("query", F.col("score").alias("reached"))
+    others = sent.where("not first").join(floors, "query", "left").withColumn("floor", F.coalesce("reached", F.lit(-2.0)))
+    few = few_of(near.drop("n").union(found(others)))
     by_query = few.groupBy(F.col("query").alias("key")).agg(F.collect_list(F.struct("score", "ids")).alias("found"))
     pairs = asking.join(by_query, "key").select(F.col("vec_id").alias("query_id"), F.explode("found").alias("f"))
     pairs = pairs.select("query_id", F.col("f.score").alias("score"), F.explode("f.ids").alias("vec_id")).where(~F.col("vec_id").eqNullSafe(F.col("query_id")))
