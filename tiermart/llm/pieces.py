@@ -3,7 +3,8 @@
 A text gets the leading space that the model expects and is cut before every run of
 spaces. The distinct words of a slice are sorted, which is a depth-first walk of their trie:
 a word keeps the forward states of the prefix that it shares with the word before it and
-only extends the rest. Spaces stand for the model's word marks, so a mark character that a
+only extends the rest. A state also holds the longest ending of its prefix that begins some
+piece, so that only pieces that do end there are tried. Spaces stand for the model's word marks, so a mark character that a
 text itself holds is encoded by its bytes and comes back as it was.
 
 The model's pieces come from byte-pair merges, whose segmentation is not the one with the
@@ -29,6 +30,8 @@ MARK = "▁"
 WORD = re.compile(" *[^ ]+| +")
 #: Words kept between slices; beyond this they are forgotten and encoded again when met.
 KEPT_WORDS = 400_000
+#: Pairs of pieces whose fit is kept between slices; beyond this they are judged again when met.
+KEPT_PAIRS = 1_000_000
 
 
 class PieceCoder:
@@ -36,7 +39,11 @@ class PieceCoder:
 
     def __init__(self, pieces: dict[str, tuple[int, float]], first_byte: int, decoded: list[bytes]):
         self.pieces, self.first_byte, self.decoded = pieces, first_byte, decoded
-        self.longest = max(map(len, pieces))
+        #: Each beginning of a piece, with the pieces that end where it ends, longest first.
+        self.endings: dict[str, tuple[str, ...]] = {
+            start: tuple(start[i:] for i in range(len(start)) if start[i:] in pieces)
+            for start in {piece[:n] for piece in pieces for n in range(len(piece) + 1)}
+        }
         self.follows: dict[tuple[str, str], bool] = {}
         self.words: dict[str, tuple[int, ...]] = {}
 
@@ -67,10 +74,8 @@ class PieceCoder:
 
     def fits(self, before: str, piece: str) -> bool:
         """Whether `piece` stays whole after `before` (nothing, at the start of a word)."""
-        known = self.follows.get((before, piece))
-        if known is None:
-            known = self.merged(before + piece) == ([before, piece] if before else [piece])
-            self.follows[before, piece] = known
+        known = self.merged(before + piece) == ([before, piece] if before else [piece])
+        self.follows[before, piece] = known
         return known
 
     def ids(self, piece: str) -> tuple[int, ...]:
@@ -79,19 +84,27 @@ class PieceCoder:
 
     def encode_sorted(self, words: Iterable[str]) -> Iterator[tuple[int, ...]]:
         """Encode sorted words; each starts from the states of the prefix shared with the last."""
-        pieces, fits, longest = self.pieces, self.fits, self.longest
-        last, previous = [""], ""
+        endings, follows, fits = self.endings, self.follows, self.fits
+        last, tails, previous = [""], [""], ""
         for word in words:
             shared, most = 0, min(len(word), len(previous))
             while shared < most and word[shared] == previous[shared]:
                 shared += 1
-            del last[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
-                    piece = word[start:end]
-                    if (piece in pieces or end - start == 1) and fits(last[start], piece):
+            del last[shared + 1 :], tails[shared + 1 :]
+            tail = tails[shared]
+            for letter in word[shared:]:
+                tail += letter
+                while tail not in endings:
+                    tail = tail[1:]
+                tails.append(tail)
+                for piece in endings[tail]:
+                    before = last[-len(piece)]
+                    known = follows.get((before, piece))
+                    if known or known is None and fits(before, piece):
                         last.append(piece)
                         break
+                else:
+                    last.append(letter)
             at, found = len(word), []
             while at:
                 found.append(last[at])
@@ -111,6 +124,8 @@ class PieceCoder:
         split = [self.split(t or "") for t in texts]
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
+        if len(self.follows) > KEPT_PAIRS:
+            self.follows.clear()
         new = sorted(set().union(*split).difference(self.words))
         self.words.update(zip(new, self.encode_sorted([" " + word for word in new]), strict=True))
         found = [list(chain.from_iterable(map(self.words.__getitem__, words))) for words in split]
