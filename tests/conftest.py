@@ -21,6 +21,7 @@ TABLES = [
     "purchase_orders",
     "order_lines",
     "run_metadata",
+    "events",
 ]
 
 

@@ -20,7 +20,7 @@ from tiermart.sources.versions import replace_table
 LEVELS = {7: "all", 3: "region", 1: "nation", 0: "year"}
 
 
-def _landed(df: DataFrame, name: str, target: str | None) -> DataFrame:
+def landed(df: DataFrame, name: str, target: str | None) -> DataFrame:
     """``df`` as written to the gold table ``name`` under ``target``."""
     folder = replace_table(df, f"{target or new_run_folder(df.sparkSession, 'lake')}/gold/{name}")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
@@ -38,6 +38,12 @@ def nation_names(nation: DataFrame, region: DataFrame) -> DataFrame:
     return named.select("nationkey", "nation_name", F.col("name").alias("region_name"))
 
 
+def customer_homes(customers: DataFrame, nations: DataFrame) -> DataFrame:
+    """The nation of each customer key that has a known one; of several, that with the smallest key."""
+    known = customers.join(nations, "nationkey")
+    return _one_per_key(known, "customer_key", "nationkey", "nation_name", "region_name")
+
+
 def order_value_by_place(orders: DataFrame, customers: DataFrame, nations: DataFrame) -> DataFrame:
     """Customers, orders and order value in total, per region, per nation and per nation and year.
 
@@ -48,9 +54,7 @@ def order_value_by_place(orders: DataFrame, customers: DataFrame, nations: DataF
     by_customer = orders.groupBy("customer_key", F.year("orderdate").alias("order_year")).agg(
         F.count("*").alias("orders"), F.sum("totalprice").alias("value")
     )
-    known = customers.join(nations, "nationkey")
-    homes = _one_per_key(known, "customer_key", "nationkey", "nation_name", "region_name")
-    placed = by_customer.join(homes, "customer_key", "left")
+    placed = by_customer.join(customer_homes(customers, nations), "customer_key", "left")
     places = ["region_name", "nation_name", "order_year"]
     level = F.create_map(*[F.lit(x) for pair in LEVELS.items() for x in pair])
     return (
@@ -153,7 +157,8 @@ def supplier_sales(lines: DataFrame, suppliers: DataFrame, nations: DataFrame, p
     )
 
 
-def _nations(src: Sources) -> DataFrame:
+def known_nations(src: Sources) -> DataFrame:
+    """``nation_names`` of the extracts."""
     return nation_names(bronze.bronze_nation(src["nation_ref"]), bronze.bronze_region(src["region_ref"]))
 
 
@@ -161,7 +166,7 @@ def order_value_rollup(spark: SparkSession, root: str, target: str | None = None
     """Order value by region, nation and year with subtotals, over current orders."""
     src = Sources(spark, root)
     orders, customers = bronze.bronze_orders(src["purchase_orders"]), bronze.bronze_customer(src["buyers"])
-    return _landed(order_value_by_place(latest_orders(orders), customers, _nations(src)), "order_value_rollup", target)
+    return landed(order_value_by_place(latest_orders(orders), customers, known_nations(src)), "order_value_rollup", target)
 
 
 def order_version_history(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -180,7 +185,7 @@ def outreach_call_list(spark: SparkSession, root: str, target: str | None = None
     """Contact details and order figures of every customer, over current orders."""
     src = Sources(spark, root)
     orders, customers = bronze.bronze_orders(src["purchase_orders"]), bronze.bronze_customer(src["buyers"])
-    return _landed(call_list(latest_orders(orders), customers, _nations(src)), "outreach_call_list", target)
+    return landed(call_list(latest_orders(orders), customers, known_nations(src)), "outreach_call_list", target)
 
 
 def supplier_sales_mart(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -188,4 +193,4 @@ def supplier_sales_mart(spark: SparkSession, root: str, target: str | None = Non
     src = Sources(spark, root)
     lines, partsupp = bronze.bronze_lineitem(src["order_lines"]), bronze.bronze_partsupp(src["part_supply"])
     suppliers = bronze.bronze_supplier(src["providers"])
-    return _landed(supplier_sales(latest_lines(lines), suppliers, _nations(src), partsupp), "supplier_sales", target)
+    return landed(supplier_sales(latest_lines(lines), suppliers, known_nations(src), partsupp), "supplier_sales", target)
