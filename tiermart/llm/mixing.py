@@ -131,6 +131,7 @@ def mixed_documents(documents: DataFrame, seed: int = 1) -> DataFrame:
     at least half. Rows that share an id are taken by the row with the most words taken.
     """
     copies = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
-    taken = mix_sources(documents, seed).groupBy(F.col("doc_id").alias("taken_id")).agg(F.max(copies).alias("copies")).where("copies > 0")
-    joined = documents.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*documents.columns)
+    taken = mix_sources(documents, seed).groupBy(F.col("doc_id").alias("__id")).agg(F.max(copies).alias("__copies")).where("__copies > 0")
+    joined = documents.join(taken, F.col("doc_id").eqNullSafe(F.col("__id")))
+    each = joined.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+    return each.select(*documents.columns)

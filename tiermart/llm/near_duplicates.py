@@ -236,7 +236,7 @@ def one_of_each(documents: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("row")
     wordless = F.when(F.col("label").isNull(), F.struct("doc_id", "text_key"))
     found = _labelled(documents).groupBy("label", wordless.alias("wordless")).agg(first)
-    chosen = found.select(F.col("row.doc_id").alias("kept_id"), F.col("row.text_key").alias("kept_key"))
-    keyed = documents.withColumn("text_key", F.xxhash64("text"))
-    joined = keyed.join(chosen, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key")))
-    return joined.dropDuplicates(["kept_id", "kept_key"]).select(*documents.columns)
+    chosen = found.select(F.col("row.doc_id").alias("__kept_id"), F.col("row.text_key").alias("__kept_key"))
+    keyed = documents.withColumn("__key", F.xxhash64("text"))
+    joined = keyed.join(chosen, F.col("doc_id").eqNullSafe(F.col("__kept_id")) & (F.col("__key") == F.col("__kept_key")))
+    return joined.dropDuplicates(["__kept_id", "__kept_key"]).select(*documents.columns)

@@ -95,23 +95,23 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     Null texts stay null. Repeated rows (same id and text) are one text here and keep the
     same lines. `removed_lines` tells how many went. Other columns are carried along.
     """
-    keyed = documents.drop("removed_lines").withColumn("text_key", F.xxhash64("text"))
+    keyed = documents.drop("removed_lines").withColumn("__key", F.xxhash64("text"))
     windows = "array<struct<at: int, width: int, name: long>>"
-    selected = checkpointed(keyed.select("doc_id", "text_key", "text").mapInArrow(_selected, f"doc_id long, text_key long, line long, windows {windows}"))
+    selected = checkpointed(keyed.select("doc_id", F.col("__key").alias("text_key"), "text").mapInArrow(_selected, f"doc_id long, text_key long, line long, windows {windows}"))
     met = selected.groupBy("line").agg(F.count("*").alias("met")).where("met > 1").select(F.col("line").alias("of_line"))
     extended = checkpointed(skew_safe_join(selected, met, ["line"], ["of_line"], "inner").select("doc_id", "text_key", F.inline("windows")))
     place = F.struct("doc_id", "text_key", "at")
     firsts = extended.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select(F.col("name").alias("of_name"), "first")
     later = skew_safe_join(extended, firsts, ["name"], ["of_name"], "inner").where(~place.eqNullSafe(F.col("first")))
-    by_text = later.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text")).agg(F.collect_set(F.struct("at", "width")).alias("repeated"))
-    joined = keyed.join(by_text, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text")), "left")
+    by_text = later.groupBy(F.col("doc_id").alias("__of_doc"), F.col("text_key").alias("__of_key")).agg(F.collect_set(F.struct("at", "width")).alias("__repeated"))
+    joined = keyed.join(by_text, F.col("doc_id").eqNullSafe(F.col("__of_doc")) & (F.col("__key") == F.col("__of_key")), "left")
     names = [c for c in documents.columns if c != "removed_lines"]
-    joined = joined.select(*(F.col(f"`{c}`") for c in names), "repeated")
+    joined = joined.select(*(F.col(f"`{c}`") for c in names), "__repeated")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices([batch], "text"):
-                texts, repeated = part.column("text").to_pylist(), part.column("repeated").to_pylist()
+                texts, repeated = part.column("text").to_pylist(), part.column("__repeated").to_pylist()
                 cleaned = [_without(t, r) if r else t for t, r in zip(texts, repeated, strict=True)]
                 removed = [(t or "").count("\n") - (c or "").count("\n") + bool(t and not c) for t, c in zip(texts, cleaned, strict=True)]
                 columns = [pa.array(cleaned, pa.string()) if c == "text" else part.column(c) for c in names]

@@ -56,7 +56,10 @@ def shard_rows(rows: DataFrame, identity: list[str], shards: int = 8, seed: int
     carried along; existing columns of the two names are replaced. Shards may be empty if
     there are fewer rows than shards.
     """
-    own = rows.drop("shard", "slot")
+    names = rows.drop("shard", "slot").columns
+    # Numbered names keep the caller's columns apart from those of the work.
+    own = rows.drop("shard", "slot").toDF(*(f"_{i}" for i in range(len(names))))
+    identity = [f"_{names.index(c)}" for c in identity]
     parts = 1 + own.count() // PART_ROWS
     # Repeated rows spread over the parts by a number that only evens out their size.
     keyed = own.withColumn("one", F.lit(1)).withColumn("first", seeded_key(seed, *identity)).withColumn("second", seeded_key(seed + 1, *identity))
@@ -70,4 +73,4 @@ def shard_rows(rows: DataFrame, identity: list[str], shards: int = 8, seed: int
     sent = local.join(dealt, F.col("part") == F.col("of_part")).withColumn("shard", F.size(F.filter("ends", lambda end: end <= F.col("start"))))
     sent = checkpointed(sent.drop("start", "ends", "of_part", "part", "first"))
     placed = running_start(sent, "shard", "second", identity, "one", parts)
-    return placed.select(*own.columns, "shard", F.col("start").alias("slot"))
+    return placed.select(*own.columns, "shard", "start").toDF(*names, "shard", "slot")
