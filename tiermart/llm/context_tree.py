@@ -34,6 +34,10 @@ DEPTH = 5
 TOP = 2
 #: Bytes of text in a bundle, about.
 BUNDLE = 16_000_000
+#: Bytes of text that a task turns into byte strings at a time; each takes some fifty bytes of memory.
+SLICE = 1 << 20
+#: Byte strings, about, whose part of the tree a task holds at a time; one branch is never cut.
+PIECE = 1 << 15
 #: Spreads neighbouring contexts over the blocks.
 SPREAD = 0x9E3779B1
 #: Before and after a text; no UTF-8 text holds these bytes.
@@ -77,12 +81,12 @@ def _string_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             part = slice(at, at + 100_000)
             yield pa.RecordBatch.from_arrays([pa.array(strings[part].view(np.int64)), pa.array(counts[part])], names=["string", "n"])
 
-    for batch in slices(batches, "text", 1 << 22):
+    for batch in slices(batches, "text", SLICE):
         data, offsets = text_bytes(batch.column("text"))
         held.append(np.unique(byte_strings(LOWER[data], offsets)[0], return_counts=True))
-        if sum(len(s) for s, _ in held) > 4_000_000:
+        if sum(len(s) for s, _ in held) > 2_000_000:
             held = [merged()]
-            if len(held[0][0]) > 2_000_000:
+            if len(held[0][0]) > 1_000_000:
                 yield from rows()
                 held = []
     if held:
@@ -191,25 +195,59 @@ def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return kinds, *(np.bincount(place, v, len(kinds)) for v in values)
 
 
-def _branch_tables(counted: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; `values` itself gets sorted."""
+    values.sort()
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
+def _dealt(block: np.ndarray, blocks: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The places of values ordered by their block, and the same cut into blocks."""
+    order = np.argsort(block, kind="stable")
+    return order, np.split(order, np.searchsorted(block[order], np.arange(1, blocks)))
+
+
+def _branch(strings: np.ndarray) -> np.ndarray:
+    """The TOP + 1 bytes before the last."""
+    return (strings >> np.uint64(8)) & _mask(TOP)
+
+
+def _pieces(strings: np.ndarray, *others: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Places in `strings` and in the others, some branches at a time, with about PIECE of `strings`."""
+    branches, sizes = np.unique(_branch(strings), return_counts=True)
+    piece = (np.cumsum(sizes) - sizes) // PIECE
+    later = branches[1:][np.diff(piece) > 0]
+    dealt = (_dealt(np.searchsorted(later, _branch(x), "right"), len(later) + 1)[1] for x in (strings, *others))
+    return zip(*dealt, strict=True)
+
+
+def _counted_strings(counted: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return counted.column("string").to_numpy().view(np.uint64), counted.column("n").to_numpy()
+
+
+def _branch_tables(strings: np.ndarray, n: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """Sorted strings and their counts for each depth below the top."""
-    strings, n = counted.column("string").to_numpy().view(np.uint64), counted.column("n").to_numpy()
     tables = [_sums(strings & _mask(depth), n) for depth in range(TOP + 1, DEPTH + 1)]
     return [(kinds, total.astype(np.int64)) for kinds, total in tables]
 
 
 def _branch_weights(counted: pa.Table) -> pa.Table:
     """For the top's deepest decisions, the zeros, ones and log probability in the branches of one block."""
-    nodes, counts = map(list, zip(*(_decisions(*table) for table in _branch_tables(counted)), strict=True))
-    _, total = _weights(nodes, counts, TOP + 1, None)
-    found, *sums = _sums(nodes[0] & _mask(TOP), *counts[0], total)
-    return pa.table([pa.array(found.view(np.int64)), *map(pa.array, sums)], names=["node", "zeros", "ones", "below"])
+    strings, n = _counted_strings(counted)
+    reports = []
+    for (at,) in _pieces(strings):
+        nodes, counts = map(list, zip(*(_decisions(*table) for table in _branch_tables(strings[at], n[at])), strict=True))
+        _, total = _weights(nodes, counts, TOP + 1, None)
+        found, *sums = _sums(nodes[0] & _mask(TOP), *counts[0], total)
+        reports.append(pa.table([pa.array(found.view(np.int64)), *map(pa.array, sums)], names=["node", "zeros", "ones", "below"]))
+    return pa.concat_tables(reports)
 
 
 def _block_of(strings: np.ndarray, blocks: int) -> np.ndarray:
-    """The block of each string's branch, by the TOP + 1 bytes before the last; `_block_column` is the same."""
-    context = (strings >> np.uint64(8)) & _mask(TOP)
-    return ((context * np.uint64(SPREAD) >> np.uint64(16)) % np.uint64(blocks)).astype(np.int64)
+    """The block of each string's branch; `_block_column` is the same."""
+    return ((_branch(strings) * np.uint64(SPREAD) >> np.uint64(16)) % np.uint64(blocks)).astype(np.int64)
 
 
 def _block_column(blocks: int) -> Column:
@@ -239,30 +277,28 @@ def _token_names(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return span_names(data, spans.start, spans.end), spans.row, data, offsets
 
 
-def _dealt(kinds: np.ndarray, block: np.ndarray, blocks: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The places of `kinds` ordered by block, and the same cut into blocks."""
-    order = np.argsort(block, kind="stable")
-    return order, np.split(order, np.searchsorted(block[order], np.arange(1, blocks)))
-
-
 def _word_block(kinds: np.ndarray, blocks: int) -> np.ndarray:
     return (kinds % np.uint64(blocks)).astype(np.int64)
 
 
+def _vocabulary(bundle: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A bundle's distinct words, their number in its training texts, and its distinct byte strings."""
+    counted, strings = [(np.zeros(0, np.uint64), np.zeros(0))], []
+    for part in slices(bundle.to_batches(), "text", SLICE):
+        names, row, data, offsets = _token_names(part.column("text"))
+        counted.append(_sums(names, ~part.column("held_out").to_numpy(zero_copy_only=False)[row]))
+        strings.append(_distinct(byte_strings(data, offsets)[0]))
+    kinds, counts = _sums(*(np.concatenate(x) for x in zip(*counted, strict=True)))
+    return kinds, counts.astype(np.int64), _distinct(np.concatenate(strings))
+
+
 def _questions(bundles: int):
     """Each bundle's distinct words, their number in its training texts, and its distinct byte strings, dealt to blocks."""
 
     def ask(bundle: pa.Table) -> pa.Table:
-        names, trained, strings = [np.zeros(0, np.uint64)], [np.zeros(0, bool)], []
-        for part in slices(bundle.to_batches(), "text"):
-            found, row, data, offsets = _token_names(part.column("text"))
-            names.append(found)
-            trained.append(~part.column("held_out").to_numpy(zero_copy_only=False)[row])
-            strings.append(np.unique(byte_strings(data, offsets)[0]))
-        kinds, counts = _sums(np.concatenate(names), np.concatenate(trained))
-        counts, strings = counts.astype(np.int64), np.unique(np.concatenate(strings))
-        _, by_word = _dealt(kinds, _word_block(kinds, bundles), bundles)
-        _, by_context = _dealt(strings, _block_of(strings, bundles), bundles)
+        kinds, counts, strings = _vocabulary(bundle)
+        _, by_word = _dealt(_word_block(kinds, bundles), bundles)
+        _, by_context = _dealt(_block_of(strings, bundles), bundles)
         return pa.table(
             {
                 "bundle": pa.array([bundle.column("bundle")[0].as_py()] * bundles, pa.int64()),
@@ -280,13 +316,17 @@ def _answers(top):
     """For each bundle, in the order it asked: the corpus counts of its words and the log10 probabilities of its strings."""
 
     def answer(block: pa.Table, counted: pa.Table) -> pa.Table:
-        names, strings = ([np.frombuffer(x, np.uint64) for x in block.column(c).to_pylist()] for c in ("names", "strings"))
-        counts = np.concatenate([np.frombuffer(x, np.int64) for x in block.column("counts").to_pylist()])
+        names, strings = ([np.frombuffer(x.as_buffer(), np.uint64) for x in block.column(c)] for c in ("names", "strings"))
+        counts = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in block.column("counts")])
         kinds, place = np.unique(np.concatenate(names), return_inverse=True)
         total = np.bincount(place, counts, len(kinds)).astype(np.int64)
         found = np.split(total[place], np.cumsum([len(x) for x in names])[:-1])
-        asked = np.unique(np.concatenate(strings))
-        logs = ContextTree.build(_branch_tables(counted), top.value)._decide(asked).astype(np.float32)
+        asked, (seen, n) = _distinct(np.concatenate(strings)), _counted_strings(counted)
+        logs = np.zeros(len(asked), np.float32)
+        for known, wanted in _pieces(seen, asked):
+            tree = ContextTree.build(_branch_tables(seen[known], n[known]), top.value)
+            for at in range(0, len(wanted), PIECE):
+                logs[wanted[at : at + PIECE]] = tree._decide(asked[wanted[at : at + PIECE]])
         first = np.arange(len(names)) == 0
         return pa.table(
             {
@@ -302,6 +342,37 @@ def _answers(top):
     return answer
 
 
+def _scores(bundles: int, tokens: int, known: int, ends: int):
+    """The score of each text of a bundle, from the answers to what it asked.
+
+    Training texts hold `tokens` tokens, `known` different words and `ends` ends.
+    """
+    unseen = 0.5 * (known + (ends > 0) + 1)
+
+    def score(bundle: pa.Table, answered: pa.Table) -> pa.Table:
+        # In the same order as they were asked for. The texts are read again below, since keeping all their strings takes much memory.
+        kinds, _, strings = _vocabulary(bundle)
+        answered = answered.sort_by("block")
+        counts, string_logs = np.zeros(len(kinds), np.int64), np.zeros(len(strings))
+        counts[_dealt(_word_block(kinds, bundles), bundles)[0]] = np.frombuffer(b"".join(answered.column("counts").to_pylist()), np.int64)
+        string_logs[_dealt(_block_of(strings, bundles), bundles)[0]] = np.frombuffer(b"".join(answered.column("logs").to_pylist()), np.float32)
+        logs = np.log10((counts + 0.5) / (tokens + unseen))
+        out = []
+        for part in slices(bundle.to_batches(), "text", SLICE):
+            names, row, data, offsets = _token_names(part.column("text"))
+            found, at = np.unique(byte_strings(data, offsets)[0], return_inverse=True)
+            place, n = np.searchsorted(kinds, names), part.num_rows
+            # Each text has a string for every byte and one for its end.
+            total = np.bincount(np.repeat(np.arange(n), np.diff(offsets) + 1), string_logs[np.searchsorted(strings, found)][at], n)
+            base = np.bincount(row, logs[place], n) + np.log10((ends + 0.5) / (tokens + unseen))
+            columns = [per_row(np.ones(len(row)), row, n) + 1, per_row(counts[place] > 0, row, n) + (ends > 0), np.full(n, tokens), base, total]
+            columns.append(-total / np.log10(2) / np.maximum(1, np.diff(offsets)))
+            out.append(pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("held_out"), *map(pa.array, columns)], names=SCORES))
+        return pa.Table.from_batches(out)
+
+    return score
+
+
 def held_out(column: str = "doc_id") -> Column:
     """A fifth of the rows, by the check sum of their id; a row without id is trained on."""
     return F.coalesce(F.crc32(F.col(column).cast("string")) % 5 == 1, F.lit(False))
@@ -328,32 +399,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
     )
     answers = checkpointed(answers)
     totals = answers.agg(F.sum("known").alias("known"), F.sum("tokens").alias("tokens")).first()
-    tokens = (totals["tokens"] or 0) + ends
-    unseen = 0.5 * ((totals["known"] or 0) + (ends > 0) + 1)
-
-    def score(bundle: pa.Table, answered: pa.Table) -> pa.Table:
-        # The same distinct words and strings in the same order as they were asked for.
-        parts = list(slices(bundle.to_batches(), "text"))
-        read = [_token_names(p.column("text")) for p in parts]
-        kinds = np.unique(np.concatenate([np.zeros(0, np.uint64), *(names for names, *_ in read)]))
-        spelt = [np.unique(byte_strings(data, offsets)[0], return_inverse=True) for *_, data, offsets in read]
-        strings = np.unique(np.concatenate([found for found, _ in spelt]))
-        answered = answered.sort_by("block")
-        counts, string_logs = np.zeros(len(kinds), np.int64), np.zeros(len(strings))
-        counts[_dealt(kinds, _word_block(kinds, bundles), bundles)[0]] = np.frombuffer(b"".join(answered.column("counts").to_pylist()), np.int64)
-        string_logs[_dealt(strings, _block_of(strings, bundles), bundles)[0]] = np.frombuffer(b"".join(answered.column("logs").to_pylist()), np.float32)
-        logs = np.log10((counts + 0.5) / (tokens + unseen))
-        out = []
-        for part, (names, row, _, offsets), (found, at) in zip(parts, read, spelt, strict=True):
-            place, n = np.searchsorted(kinds, names), part.num_rows
-            # Each text has a string for every byte and one for its end.
-            total = np.bincount(np.repeat(np.arange(n), np.diff(offsets) + 1), string_logs[np.searchsorted(strings, found)][at], n)
-            base = np.bincount(row, logs[place], n) + np.log10((ends + 0.5) / (tokens + unseen))
-            columns = [per_row(np.ones(len(row)), row, n) + 1, per_row(counts[place] > 0, row, n) + (ends > 0), np.full(n, tokens), base, total]
-            columns.append(-total / np.log10(2) / np.maximum(1, np.diff(offsets)))
-            out.append(pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("held_out"), *map(pa.array, columns)], names=SCORES))
-        return pa.Table.from_batches(out)
-
+    score = _scores(bundles, (totals["tokens"] or 0) + ends, totals["known"] or 0, ends)
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
     return bundled.groupBy("bundle").cogroup(answers.select("bundle", "block", "counts", "logs").groupBy("bundle")).applyInArrow(score, schema)
 
