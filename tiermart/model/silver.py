@@ -13,8 +13,8 @@ from tiermart.operators.joins import left_join_suffix
 
 
 def _described(places: DataFrame, place: str) -> DataFrame:
-    """``places`` with its name and comment called after the kind of place."""
-    return places.withColumnsRenamed({column: f"{place}_{column}" for column in ("name", "comment")})
+    """``places`` with its name and comment called after the kind of place, also where they have it as a suffix."""
+    return places.withColumnsRenamed({old: f"{place}_{column}" for column in ("name", "comment") for old in (column, f"{column}_{place}")})
 
 
 def dim_customer(customer: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
